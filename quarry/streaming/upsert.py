@@ -1,0 +1,56 @@
+"""An idempotent sink for update-mode streaming aggregates.
+
+Update mode emits, in each micro-batch, the new value of every key that
+changed. ``foreachBatch`` writes those rows to ``<out>/updates/batch_id=N``
+with overwrite, so a micro-batch replayed after a failure rewrites the same
+folder instead of adding a second copy. The current table is the row of the
+highest ``batch_id`` for each key (:func:`latest`). Together with the query's
+checkpoint this gives exactly-once results across stops and restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All written batches with their ``batch_id``; empty when none was written."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+    return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the highest ``batch_id`` for each key, without ``batch_id``."""
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    last = F.max(F.struct("batch_id", *values)).alias("v")
+    return versions.groupBy(*keys).agg(last).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def upsert_writer(root: str, then: Callable[[DataFrame, int], None] | None = None
+                  ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch under ``root``, then calling ``then``."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, root, batch_id)
+        if then is not None:
+            then(df, batch_id)
+    return write
