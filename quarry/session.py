@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -50,3 +51,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Make a Python package importable on executors (once per application).
+
+    Code that runs Python on executors (the archive reader, ``mapInPandas``)
+    needs the package there; it is zipped and added with ``addPyFile``,
+    which Spark distributes to every executor.
+    """
+    import importlib
+    import zipfile
+
+    package = package or importlib.import_module("quarry")
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    key = (spark.sparkContext.applicationId, pkg_dir)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), os.path.basename(pkg_dir) + ".zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
