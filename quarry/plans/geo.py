@@ -150,3 +150,33 @@ def unmatched_profile(spark: SparkSession, tables_dir: str, radius: float = 10.0
     art = load_artworks(spark, tables_dir, f"{out_dir}/artworks")
     pairs = geo.artwork_address_pairs(art, addr, radius)
     return geo.describe_years(geo.unmatched_artworks(art, pairs))
+
+
+SQL_FUNCTIONS_SQL = """
+SELECT 'address' AS kind, adres_id AS id,
+       dutch_number(x_coord) AS x, dutch_number(y_coord) AS y,
+       rd_to_lat(dutch_number(x_coord), dutch_number(y_coord)) AS lat,
+       rd_to_lon(dutch_number(x_coord), dutch_number(y_coord)) AS lon,
+       CAST(NULL AS INT) AS jaar
+FROM addresses
+UNION ALL
+SELECT 'artwork' AS kind, kunstwerk_id AS id,
+       wgs84_to_rd_x(comma_decimal(latitude), comma_decimal(longitude)) AS x,
+       wgs84_to_rd_y(comma_decimal(latitude), comma_decimal(longitude)) AS y,
+       comma_decimal(latitude) AS lat, comma_decimal(longitude) AS lon,
+       decimal_year(bouwjaar) AS jaar
+FROM artworks
+"""
+
+
+def sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both exports parsed and reprojected in SQL with the registered functions.
+
+    One row per address and per artwork: ``kind, id, x, y, lat, lon, jaar``.
+    """
+    from quarry.functions.sql import register
+
+    register(spark)
+    _addresses(spark, tables_dir).createOrReplaceTempView("addresses")
+    _artworks(spark, tables_dir).createOrReplaceTempView("artworks")
+    return spark.sql(SQL_FUNCTIONS_SQL)
