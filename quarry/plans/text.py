@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text
 from quarry.session import fresh_dir
+from quarry.sources.files import text_scan
 from quarry.sources.sinks import write_counts
 from quarry.sources.tables import read_table
 
@@ -16,10 +17,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder (or glob) of text files as ``doc, value`` lines."""
-    from pyspark.sql import functions as F
-    return spark.read.text(path).select(F.input_file_name().alias("doc"), "value")
+def word_count_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Token counts over a folder of text files, written as ``word TAB n`` parts."""
+    counts = text.word_count(text_scan(spark, path))
+    counts.write.mode("overwrite").parquet(f"{out_dir}/counts")
+    written = spark.read.parquet(f"{out_dir}/counts")
+    write_counts(written, f"{out_dir}/lines", "word", "n")
+    return written
 
 
 def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
