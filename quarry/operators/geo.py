@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import geo
-from quarry.session import bounded_broadcast
+from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 # Largest replicated (9x) side, in rows, that is broadcast; above it the join
 # shuffles on the cell and adaptive execution splits dense (hot) cells.
@@ -166,18 +166,30 @@ QUARTERS_NOT_IN_SQL = """
 SELECT DISTINCT quarter
 FROM {addresses}
 WHERE quarter IS NOT NULL
-  AND quarter NOT IN (SELECT quarter FROM {pairs})
+  AND quarter NOT IN (SELECT quarter FROM {matched})
 """
 
 
-def quarters_not_in(spark: SparkSession, addr: DataFrame, pairs: DataFrame) -> DataFrame:
+def quarters_not_in(spark: SparkSession, addr: DataFrame, pairs: DataFrame,
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Distinct non-NULL address quarters NOT IN the matched quarters, null-aware.
 
-    Runs as SQL so the null-aware anti join keeps SQL's meaning: one NULL
-    among the matched quarters empties the result.
+    Runs as SQL, so one NULL among the matched quarters empties the result.
+    Spark evaluates a null-aware NOT IN by broadcasting the subquery, so the
+    distinct matched quarters are checkpointed and counted first; above
+    ``max_broadcast_rows`` the same answer comes from a shuffled anti join
+    (empty when a NULL quarter matched).
     """
-    return spark.sql(QUARTERS_NOT_IN_SQL.format(addresses="{a}", pairs="{p}"),
-                     a=addr.select("quarter"), p=pairs.select("quarter"))
+    from quarry.session import shared_dir
+
+    shared_dir(spark)
+    matched = pairs.select("quarter").distinct().checkpoint(eager=True)
+    if matched.count() <= max_broadcast_rows:
+        return spark.sql(QUARTERS_NOT_IN_SQL, addresses=addr.select("quarter"), matched=matched)
+    if not matched.where(F.col("quarter").isNull()).isEmpty():
+        return addr.select("quarter").limit(0)
+    return (addr.select("quarter").where(F.col("quarter").isNotNull()).distinct()
+            .join(matched, "quarter", "left_anti"))
 
 
 def unmatched_artworks(art: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -77,6 +77,10 @@ def test_quarter_semantics(spark):
     assert geo.quarters_not_in(spark, addr, pairs).count() == 0  # a matched quarter is NULL
     only_a = pairs.where("quarter IS NOT NULL")
     assert sorted(r.quarter for r in geo.quarters_not_in(spark, addr, only_a).collect()) == ["A ", "B"]
+    # the shuffled form used for large matched sets gives the same answers
+    assert geo.quarters_not_in(spark, addr, pairs, max_broadcast_rows=0).count() == 0
+    assert sorted(r.quarter for r in geo.quarters_not_in(spark, addr, only_a, max_broadcast_rows=0).collect()) == \
+        ["A ", "B"]
     # both 'Zonder titel' artworks go once either matched
     assert [r.kunstwerk_id for r in geo.unmatched_artworks(art, pairs).collect()] == []
     assert sorted(r.kunstwerk_id for r in geo.unmatched_artworks(art, only_a).collect()) == [12]
