@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import web
-from quarry.session import bounded_broadcast
+from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast, shared_dir
 
 KEY = ["file", "record_offset"]
 
@@ -31,6 +31,26 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
     return records.select(*KEY, *cols).dropDuplicates(KEY)
 
 
+def drop_copies(records: DataFrame, rows: DataFrame,
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``rows`` (derived from ``records``, keyed by ``(file, record_offset)``)
+    with one row per key, without shuffling rows that have no copy.
+
+    Used where rows carry page text. A key-only aggregate finds the keys that
+    occur more than once; the rest pass through a broadcast anti join, and
+    only the copies are shuffled to drop duplicates. When the copied keys are
+    too many to broadcast, every row is de-duplicated by a shuffle.
+    """
+    shared_dir(records.sparkSession)
+    copied = (records.groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY)
+              .checkpoint(eager=True))
+    if copied.count() > max_broadcast_rows:
+        return rows.dropDuplicates(KEY)
+    once = rows.join(F.broadcast(copied), KEY, "left_anti")
+    many = rows.join(F.broadcast(copied), KEY, "left_semi").dropDuplicates(KEY)
+    return once.unionByName(many)
+
+
 # ---------------------------------------------------------------- dimension
 
 def country_dimension(tld_countries: DataFrame) -> DataFrame:
@@ -73,17 +93,17 @@ def filter_html(records: DataFrame) -> DataFrame:
 
 def with_html_head(records: DataFrame) -> DataFrame:
     """HTML records with the decoded page text before the first '<body'."""
-    return (records.where(web.is_html("content_type"))
-            .select(*KEY, web.head_of(web.html_of("payload")).alias("head"))
-            .dropDuplicates(KEY))
+    rows = (records.where(web.is_html("content_type"))
+            .select(*KEY, web.head_of(web.html_of("payload")).alias("head")))
+    return drop_copies(records, rows)
 
 
 def with_stylesheets(records: DataFrame, pattern: str = web.STYLESHEET_PATTERN) -> DataFrame:
     """HTML records with every stylesheet-link match in the page head."""
-    return (records.where(web.is_html("content_type"))
+    rows = (records.where(web.is_html("content_type"))
             .select(*KEY, web.stylesheets_of(web.head_of(web.html_of("payload")), pattern)
-                    .alias("stylesheets"))
-            .dropDuplicates(KEY))
+                    .alias("stylesheets")))
+    return drop_copies(records, rows)
 
 
 def filter_framework_pages(records: DataFrame,
@@ -117,13 +137,13 @@ def html_pages(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
     """HTML records of country-suffix hosts as ``(url, html)`` pages.
 
     The suffix filter is a broadcast semi-join applied before the payload is
-    decoded, so only pages that can count are decoded and shuffled.
+    decoded, and only records with copies are shuffled.
     """
-    return (records.where(web.is_html("content_type"))
+    rows = (records.where(web.is_html("content_type"))
             .select(*KEY, "url", "payload", web.tld_of(web.host_of("url")).alias("tld"))
             .join(_dim(tld_countries).select("tld"), "tld", "left_semi")
-            .dropDuplicates(KEY)
             .select(*KEY, "url", web.html_of("payload").alias("html")))
+    return drop_copies(records, rows)
 
 
 # ---------------------------------------------------------------- pages and sites
@@ -325,14 +345,14 @@ def typed_records(records: DataFrame) -> DataFrame:
 def page_word_count(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
     """Token counts per ``(tld, word)`` over the decoded HTML of country-suffix pages.
 
-    Copies of a record would double its words, so pages drop copies on the
-    key before tokenising; the count then pre-aggregates per task.
+    Copies of a record would double its words, so pages drop copies before
+    tokenising (shuffling only the copies); the count then pre-aggregates per
+    task.
     """
     from quarry.functions.text import tokens
 
-    p = (pages(records.select(*KEY, "url", "content_type", "payload"))
-         .join(_dim(tld_countries).select("tld"), "tld", "left_semi")
-         .select(*KEY, "tld", "payload")
-         .dropDuplicates(KEY))
+    p = drop_copies(records, pages(records.select(*KEY, "url", "content_type", "payload"))
+                    .join(_dim(tld_countries).select("tld"), "tld", "left_semi")
+                    .select(*KEY, "tld", "payload"))
     return (p.select("tld", F.explode(tokens(web.html_of("payload"))).alias("word"))
             .groupBy("tld", "word").agg(F.count("*").alias("n")))
