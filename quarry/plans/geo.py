@@ -137,7 +137,7 @@ def quarter_ages(spark: SparkSession, tables_dir: str, radius: float = 20.0,
     art.createOrReplaceTempView("artworks_clean")
     geo.artwork_address_pairs(art, addr, radius).createOrReplaceTempView("artwork_address_pairs")
     spark.sql(QUARTER_AGES_SQL).write.mode("overwrite").parquet(f"{out_dir}/quarter_ages")
-    return spark.read.parquet(f"{out_dir}/quarter_ages")
+    return spark.read.parquet(f"{out_dir}/quarter_ages").orderBy("jaar", "quarter")
 
 
 def unmatched_profile(spark: SparkSession, tables_dir: str, radius: float = 10.0,

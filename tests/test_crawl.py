@@ -229,3 +229,30 @@ def test_flagship_plan_scans_once_and_broadcasts_dimension(spark, sf001):
     assert "BroadcastHashJoin" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scan = [line for line in plan.splitlines() if "crawl_records" in line][0]
     assert "payload" in scan and "http_header" not in scan
+
+
+def _java_shortest(x: float) -> str:
+    """Shortest round-trip decimal of ``x`` in Java's Double.toString layout."""
+    from decimal import Decimal
+
+    if x == 0:
+        return "0.0"
+    _, digit_tuple, exp = Decimal(repr(x)).as_tuple()
+    all_digits = "".join(map(str, digit_tuple))
+    point = len(all_digits) + exp
+    digits = all_digits.rstrip("0") or "0"
+    if 1e-3 <= abs(x) < 1e7:
+        if point <= 0:
+            return "0." + "0" * (-point) + digits
+        if point >= len(digits):
+            return digits + "0" * (point - len(digits)) + ".0"
+        return digits[:point] + "." + digits[point:]
+    return digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
+
+
+def test_ratio_text_is_shortest_round_trip(spark):
+    ratios = sorted({p / q for q in range(1, 160) for p in range(q + 1)})
+    df = spark.createDataFrame([(i + 1, "x", "C", v) for i, v in enumerate(ratios)],
+                               "rank int, tld string, country string, ratio double")
+    got = {r.rank: r.line for r in crawl.report_lines(df).collect()}
+    assert all(got[i + 1] == "C \t " + _java_shortest(v) for i, v in enumerate(ratios))
