@@ -116,3 +116,24 @@ def recommend_vacancies(model: ALSModel, validation: DataFrame, k: int = 10) ->
     return (recs.join(applied, ["candidate_number", "vacancy_number"], "left")
             .select("candidate_number", "rank", "vacancy_number", "score",
                     F.coalesce("applied", F.lit(False)).alias("applied")))
+
+
+def recommendation_quality(recs: DataFrame) -> DataFrame:
+    """Held-out quality of top-k recommendations, one row.
+
+    ``recs`` is the output of :func:`recommend_vacancies`. Over all
+    recommended candidates it reports ``candidates``, ``hit_rate`` (share
+    with an application among their top k), ``mrr`` (mean of 1 / rank of the
+    first applied recommendation, 0 when none) and ``precision`` (share of
+    recommended slots that were applied to). Per-candidate rows are reduced
+    with partial aggregates, so nothing is collected.
+    """
+    per_user = recs.groupBy("candidate_number").agg(
+        F.max(F.col("applied").cast("int")).alias("hit"),
+        F.min(F.when(F.col("applied"), F.col("rank"))).alias("first"),
+        F.count_if("applied").alias("applied"), F.count("*").alias("slots"))
+    return per_user.agg(
+        F.count("*").alias("candidates"),
+        F.avg("hit").alias("hit_rate"),
+        F.avg(F.coalesce(1.0 / F.col("first"), F.lit(0.0))).alias("mrr"),
+        (F.sum("applied") / F.sum("slots")).alias("precision"))

@@ -74,3 +74,9 @@ def recommend_vacancies(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     """Top ``k`` vacancies per validation candidate with whether they applied."""
     model = ops.als_vacancies(_train(spark, tables_dir))
     return ops.recommend_vacancies(model, _val(spark, tables_dir), k)
+
+
+def recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Hit rate, mean reciprocal rank and precision of the top ``k`` vacancies
+    recommended from training clicks, scored on validation applications."""
+    return ops.recommendation_quality(recommend_vacancies(spark, tables_dir, k))

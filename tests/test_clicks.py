@@ -57,3 +57,14 @@ def test_recommendations_marked_against_applications(spark):
     assert all(1 <= r.rank <= 3 for r in recs)
     applied = {(r.candidate_number, r.vacancy_number) for r in recs if r.applied}
     assert applied <= {(1, 1001)}
+
+
+def test_recommendation_quality_by_hand(spark):
+    recs = spark.createDataFrame(
+        [(1, 1, 10, 0.9, False), (1, 2, 11, 0.8, True), (2, 1, 12, 0.7, True), (2, 2, 13, 0.1, True),
+         (3, 1, 14, 0.5, False), (3, 2, 15, 0.4, False)],
+        "candidate_number long, rank int, vacancy_number long, score float, applied boolean")
+    r = ops.recommendation_quality(recs).collect()[0]
+    assert r.candidates == 3
+    assert abs(r.hit_rate - 2 / 3) < 1e-12 and abs(r.mrr - (0.5 + 1.0 + 0.0) / 3) < 1e-12
+    assert abs(r.precision - 3 / 6) < 1e-12
