@@ -162,15 +162,16 @@ def distinct_sites(records: DataFrame) -> DataFrame:
 
 
 def site_flags(records: DataFrame, markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
-               tld_countries: DataFrame | None = None) -> DataFrame:
+               countries: DataFrame | None = None) -> DataFrame:
     """One row per site: ``tld, host, framework`` (some page links a marker).
 
-    With ``tld_countries``, only hosts whose suffix is a country key are kept,
-    and the filter runs before any payload is decoded.
+    With ``countries`` (a dimension with a ``tld`` column), only hosts whose
+    suffix is a key are kept, and the filter runs before any payload is
+    decoded.
     """
     p = pages(records.select("url", "content_type", "payload"))
-    if tld_countries is not None:
-        p = p.join(_dim(tld_countries).select("tld"), "tld", "left_semi")
+    if countries is not None:
+        p = p.join(countries.select("tld"), "tld", "left_semi")
     return (p.select("tld", "host", web.uses_framework("payload", markers).alias("fw"))
             .groupBy("tld", "host").agg(F.bool_or("fw").alias("framework")))
 
@@ -231,8 +232,9 @@ def framework_adoption(records: DataFrame, tld_countries: DataFrame,
     a broadcast semi-join, flag each page, reduce to one flag per host, then
     count per suffix. Columns ``tld, country, framework_sites, sites, ratio``.
     """
-    counts = min_support(tld_counts(site_flags(records, markers, tld_countries)), min_sites)
-    return (with_ratio(counts).join(_dim(tld_countries), "tld")
+    dim = _dim(tld_countries)
+    counts = min_support(tld_counts(site_flags(records, markers, dim)), min_sites)
+    return (with_ratio(counts).join(dim, "tld")
             .select("tld", "country", "framework_sites", "sites", "ratio"))
 
 
@@ -244,7 +246,8 @@ def framework_adoption_by_country(records: DataFrame, tld_countries: DataFrame,
     A host belongs to exactly one suffix, so summing per-suffix distinct
     counts equals a distinct count over the country's hosts.
     """
-    per_tld = tld_counts(site_flags(records, markers, tld_countries)).join(_dim(tld_countries), "tld")
+    dim = _dim(tld_countries)
+    per_tld = tld_counts(site_flags(records, markers, dim)).join(dim, "tld")
     by_country = per_tld.groupBy("country").agg(
         F.sort_array(F.collect_list("tld")).alias("tlds"),
         F.sum("framework_sites").alias("framework_sites"),
