@@ -256,3 +256,17 @@ def test_ratio_text_is_shortest_round_trip(spark):
                                "rank int, tld string, country string, ratio double")
     got = {r.rank: r.line for r in crawl.report_lines(df).collect()}
     assert all(got[i + 1] == "C \t " + _java_shortest(v) for i, v in enumerate(ratios))
+
+
+def test_stylesheets_match_python_regex(spark, sf001, odd):
+    # Java's '.' stops at \n, \r, U+0085, U+2028 and U+2029
+    pattern = re.compile("<link rel=('stylesheet'|\"stylesheet\")[^\n\r\u0085  ]*/>")
+    for tables_dir in (sf001, odd):
+        expect = {}
+        for r in _python_records(spark, tables_dir):
+            if r.content_type is not None and "text/html" in r.content_type:
+                head = bytes(r.payload).decode("utf-8", "replace").split("<body", 1)[0]
+                expect[(r.file, r.record_offset)] = [m.group(0) for m in pattern.finditer(head)]
+        got = {(r.file, r.record_offset): r.stylesheets for r in crawl_jobs.with_stylesheets(spark, tables_dir).collect()}
+        assert got == expect
+        assert any(expect.values())
