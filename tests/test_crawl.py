@@ -260,7 +260,7 @@ def test_ratio_text_is_shortest_round_trip(spark):
 
 def test_stylesheets_match_python_regex(spark, sf001, odd):
     # Java's '.' stops at \n, \r, U+0085, U+2028 and U+2029
-    pattern = re.compile("<link rel=('stylesheet'|\"stylesheet\")[^\n\r\u0085  ]*/>")
+    pattern = re.compile("<link rel=('stylesheet'|\"stylesheet\")[^\n\r\u0085\u2028\u2029]*/>")
     for tables_dir in (sf001, odd):
         expect = {}
         for r in _python_records(spark, tables_dir):
