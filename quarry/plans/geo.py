@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import geo
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
+from quarry.sources.views import register_views
 
 
 def _addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +134,8 @@ def quarter_ages(spark: SparkSession, tables_dir: str, radius: float = 20.0,
     out_dir = out_dir or fresh_dir(spark, "quarter_ages")
     addr = load_addresses(spark, tables_dir, f"{out_dir}/addresses")
     art = load_artworks(spark, tables_dir, f"{out_dir}/artworks")
-    addr.createOrReplaceTempView("addresses_clean")
-    art.createOrReplaceTempView("artworks_clean")
-    geo.artwork_address_pairs(art, addr, radius).createOrReplaceTempView("artwork_address_pairs")
+    register_views(addresses_clean=addr, artworks_clean=art,
+                   artwork_address_pairs=geo.artwork_address_pairs(art, addr, radius))
     spark.sql(QUARTER_AGES_SQL).write.mode("overwrite").parquet(f"{out_dir}/quarter_ages")
     return spark.read.parquet(f"{out_dir}/quarter_ages").orderBy("jaar", "quarter")
 
@@ -177,6 +177,5 @@ def sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.functions.sql import register
 
     register(spark)
-    _addresses(spark, tables_dir).createOrReplaceTempView("addresses")
-    _artworks(spark, tables_dir).createOrReplaceTempView("artworks")
+    register_views(addresses=_addresses(spark, tables_dir), artworks=_artworks(spark, tables_dir))
     return spark.sql(SQL_FUNCTIONS_SQL)
