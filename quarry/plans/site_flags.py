@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import web
 from quarry.operators import crawl
-from quarry.session import fresh_dir
+from quarry.session import bounded_broadcast, fresh_dir, shared_dir
 from quarry.sources.tables import read_table
 from quarry.streaming.upsert import path_exists
 
@@ -70,6 +70,7 @@ class SiteTable:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        shared_dir(spark)
 
     def _committed(self) -> list[int]:
         if not path_exists(self.spark, f"{self.root}/merged"):
@@ -92,14 +93,22 @@ class SiteTable:
             return self.spark.createDataFrame([], HOST_SCHEMA)
         return self.spark.read.parquet(f"{self.root}/versions/v={v}")
 
-    def merge(self, records: DataFrame, files: Iterable[str]) -> int:
-        """Merge the records of ``files`` not merged before; returns the new version."""
-        wanted = self.spark.createDataFrame([(f,) for f in sorted(set(files))], "file string")
-        new_files = wanted.join(self.merged_files(), "file", "left_anti")
+    def merge(self, records: DataFrame, files: Iterable[str] | DataFrame) -> int:
+        """Merge the records of ``files`` not merged before; returns the new version.
+
+        ``files`` is a batch of archive names, as a list or as a one-column
+        DataFrame ``file`` (for batches found by Spark).
+        """
+        if isinstance(files, DataFrame):
+            wanted = files.select("file").distinct()
+        else:
+            wanted = self.spark.createDataFrame([(f,) for f in sorted(set(files))], "file string")
+        new_files = (wanted.join(self.merged_files(), "file", "left_anti")
+                     .checkpoint(eager=True))
         if new_files.isEmpty():
             return self.version()
         v = self.version() + 1
-        batch = records.join(F.broadcast(new_files), "file", "left_semi")
+        batch = records.join(bounded_broadcast(new_files), "file", "left_semi")
         combine(self.table(), host_pages(batch)).write.mode("overwrite").parquet(
             f"{self.root}/versions/v={v}")
         new_files.withColumn("v", F.lit(v)).write.mode("overwrite").parquet(f"{self.root}/merged/v={v}")
@@ -107,17 +116,17 @@ class SiteTable:
 
 
 def site_flags_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      batches: int = 4) -> DataFrame:
     """Build the host table by merging the crawl's archive files in batches.
 
-    Files are taken in a shuffled (hash) order to show that arrival order does
-    not matter; the result equals the table built from all records at once.
+    Files fall into ``batches`` groups by a hash of their name, so they
+    arrive in no particular order, and no file list passes through the
+    driver; the result equals the table built from all records at once.
     """
     out_dir = out_dir or fresh_dir(spark, "site_flags")
     records = read_table(spark, tables_dir, "crawl_records")
-    files = [r["file"] for r in records.select("file").distinct()
-             .orderBy(F.xxhash64("file"), "file").collect()]
+    files = records.select("file").distinct()
     table = SiteTable(spark, out_dir)
-    for i in range(0, len(files), files_per_batch):
-        table.merge(records, files[i:i + files_per_batch])
+    for i in range(batches):
+        table.merge(records, files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == i))
     return with_use(table.table())

@@ -17,7 +17,7 @@ def test_merge_order_restart_and_repeats(spark, odd, tmp_path):
     expect = rows_of(with_use(host_pages(spread)).collect())
 
     root = str(tmp_path / "hosts")
-    SiteTable(spark, root).merge(spread, [files[3], files[1]])
+    SiteTable(spark, root).merge(spread, spread.select("file").where(F.col("file").isin(files[3], files[1])))
     # a restart: a new handle on the same folder, with a file listed twice
     table = SiteTable(spark, root)
     table.merge(spread, [files[1], files[0], files[0]])
