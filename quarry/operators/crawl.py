@@ -5,8 +5,9 @@ Every operator takes a record DataFrame with (a subset of) the columns of
 are keyed by ``(file, record_offset)``; an archive listed twice yields exact
 copies, so operators that return one row per record project the few columns
 they need first and then drop copies on the key (a shuffle of small rows,
-pre-aggregated map-side). Operators that count distinct hosts need no such
-step: copies cannot change a distinct count.
+pre-aggregated map-side). Where rows carry page text, only the records that
+have copies are shuffled (:func:`drop_copies`). Operators that count
+distinct hosts need no such step: copies cannot change a distinct count.
 
 Aggregates run as partial (map-side) plus final aggregates, so a host or
 suffix holding a large share of the records is collapsed inside each task
