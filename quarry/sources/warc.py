@@ -204,18 +204,28 @@ class _Prefixed(io.RawIOBase):
         super().close()
 
 
+def expand_uri(pattern: str) -> list[str]:
+    """Files matching a URI glob, listed through pyarrow's file systems, sorted.
+
+    The folder before the first wildcard is listed recursively and each
+    file's URI is matched against the whole pattern.
+    """
+    import fnmatch
+
+    import pyarrow.fs as pafs
+
+    first_wild = min((i for i, ch in enumerate(pattern) if ch in "*?["), default=len(pattern))
+    base_uri = pattern[:first_wild].rsplit("/", 1)[0]
+    fs, base = pafs.FileSystem.from_uri(base_uri)
+    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+    uris = (base_uri + i.path[len(base):] for i in infos if i.type == pafs.FileType.File)
+    return sorted(u for u in uris if fnmatch.fnmatchcase(u, pattern))
+
+
 def expand(pattern: str) -> list[str]:
     """Files matching a local glob or a remote URI glob, sorted."""
     if "://" in pattern and not pattern.startswith("file://"):
-        import pyarrow.fs as pafs
-        fs, inner = pafs.FileSystem.from_uri(pattern.split("*")[0].rsplit("/", 1)[0])
-        scheme = pattern.split("://", 1)[0]
-        base = inner
-        infos = fs.get_file_info(pafs.FileSelector(base, recursive=True))
-        import fnmatch
-        target = pattern.split("://", 1)[1]
-        return sorted(f"{scheme}://{i.path}" for i in infos
-                      if i.type == pafs.FileType.File and fnmatch.fnmatch(i.path, target))
+        return expand_uri(pattern)
     local = pattern.removeprefix("file://")
     return sorted(p for p in _glob.glob(local, recursive=True) if not p.endswith((".crc", "_SUCCESS")))
 
@@ -285,25 +295,27 @@ def warc_scan(spark: SparkSession, pattern: str, include_payload: bool = True) -
 
 
 def read_sequencefiles(spark: SparkSession, path: str, min_splits: int | None = None) -> DataFrame:
-    """Records stored one per ``Text`` value in SequenceFiles keyed by offset.
+    """Records stored one per value in SequenceFiles keyed by offset.
 
     Key and value classes are read from the file header (``LongWritable`` or
-    ``IntWritable`` keys, ``Text`` values); the key is the record's offset. A ``Text`` value arrives as a Python
-    string, so payload bytes that were not valid UTF-8 are already replaced;
-    such records cannot reproduce their digests.
+    ``IntWritable`` keys; ``Text`` or ``BytesWritable`` values); the key is
+    the record's offset. A ``Text`` value arrives as a Python string, so
+    payload bytes that were not valid UTF-8 are already replaced and such
+    records are flagged 'content_length'; ``BytesWritable`` values keep every
+    byte.
     """
     from quarry.session import ship_package
     ship_package(spark)
     sc = spark.sparkContext
     pairs = sc.sequenceFile(path, minSplits=min_splits or sc.defaultMinPartitions)
-    raw = spark.createDataFrame(pairs, "key long, value string")
+    raw = spark.createDataFrame(pairs.map(lambda kv: (int(kv[0]), kv[1] if isinstance(kv[1], (bytes, bytearray))
+                                                      else kv[1].encode("utf-8"))),
+                                "key long, value binary")
 
     def parse(batches):
         import pandas as pd
         for pdf in batches:
-            out = []
-            for key, value in zip(pdf["key"], pdf["value"]):
-                out.append(parse_single(value.encode("utf-8"), path, int(key)))
+            out = [parse_single(bytes(value), path, int(key)) for key, value in zip(pdf["key"], pdf["value"])]
             yield pd.DataFrame(out, columns=WARC_SCHEMA.names)
 
     return raw.mapInPandas(parse, WARC_SCHEMA)

@@ -103,3 +103,25 @@ def test_ordered_lines_sink(spark, tmp_path):
     write_ordered_lines(df, path)
     write_ordered_lines(df, path)
     assert [r.value for r in spark.read.text(path).collect()] == [f"line {i}" for i in range(1, 51)]
+
+
+def test_expand_lists_local_and_uri_globs(tmp_path):
+    (tmp_path / "x").mkdir()
+    for name in ("a.warc.gz", "b.warc.gz", "c.txt", "x/d.warc.gz"):
+        (tmp_path / name).write_bytes(b"")
+    local = warc.expand(str(tmp_path / "*.warc.gz"))
+    assert [p.rsplit("/", 1)[1] for p in local] == ["a.warc.gz", "b.warc.gz"]
+    uris = warc.expand(f"file://{tmp_path}/*.warc.gz")
+    assert [p.rsplit("/", 1)[1] for p in uris] == ["a.warc.gz", "b.warc.gz"]
+    listed = warc.expand_uri(f"file://{tmp_path}/*.warc.gz")
+    assert [p.rsplit("/", 1)[1] for p in listed] == ["a.warc.gz", "b.warc.gz", "d.warc.gz"]  # '*' spans folders
+    assert all(p.startswith("file://") for p in listed)
+
+
+def test_sequencefile_bytes_values_keep_every_byte(spark, tmp_path):
+    recs = [record("response", b"caf\xe9 " * (i + 1), url=f"http://s{i}.nl/", http=HTML_HTTP) for i in range(20)]
+    path = str(tmp_path / "seqb")
+    spark.sparkContext.parallelize([(i, bytearray(r)) for i, r in enumerate(recs)], 2).saveAsSequenceFile(path)
+    rows = sorted(warc.read_sequencefiles(spark, path, min_splits=4).collect(), key=lambda r: r.record_offset)
+    assert [bytes(r.payload) for r in rows] == [b"caf\xe9 " * (i + 1) for i in range(20)]
+    assert all(r.error is None for r in rows)
