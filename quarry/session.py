@@ -81,3 +81,12 @@ def ship_package(spark: SparkSession, package=None) -> None:
                     zf.write(path, os.path.relpath(path, root))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI (as Spark reports local folders) as a plain path for
+    Python's own file functions; other paths are returned unchanged."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/") if rest.startswith("/") else rest
+    return path

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from quarry.session import local_path
+
 WARC_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("record_offset", T.LongType()),
     T.StructField("warc_type", T.StringType()), T.StructField("record_id", T.StringType()),
@@ -169,12 +171,12 @@ def parse_single(data: bytes, file: str, offset: int) -> tuple:
 
 def open_archive(path: str):
     """A decompressed byte stream of a local or remote (URI) archive file."""
-    if "://" in path and not path.startswith("file://"):
+    if "://" in path and not path.startswith("file:"):
         import pyarrow.fs as pafs
         fs, inner = pafs.FileSystem.from_uri(path)
         raw = fs.open_input_stream(inner)
     else:
-        raw = open(path.removeprefix("file://"), "rb")
+        raw = open(local_path(path), "rb")
     head = raw.read(2)
     rest = io.BufferedReader(_Prefixed(head, raw))
     return gzip.GzipFile(fileobj=rest) if head == b"\x1f\x8b" else rest
@@ -224,10 +226,10 @@ def expand_uri(pattern: str) -> list[str]:
 
 def expand(pattern: str) -> list[str]:
     """Files matching a local glob or a remote URI glob, sorted."""
-    if "://" in pattern and not pattern.startswith("file://"):
+    if "://" in pattern and not pattern.startswith("file:"):
         return expand_uri(pattern)
-    local = pattern.removeprefix("file://")
-    return sorted(p for p in _glob.glob(local, recursive=True) if not p.endswith((".crc", "_SUCCESS")))
+    return sorted(p for p in _glob.glob(local_path(pattern), recursive=True)
+                  if not p.endswith((".crc", "_SUCCESS")))
 
 
 class _FilePartition(InputPartition):
