@@ -360,3 +360,29 @@ def page_word_count(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
                     .select(*KEY, "tld", "payload"))
     return (p.select("tld", F.explode(tokens(web.html_of("payload"))).alias("word"))
             .groupBy("tld", "word").agg(F.count("*").alias("n")))
+
+
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
+def adoption_by_day(records: DataFrame, tld_countries: DataFrame,
+                    markers: Sequence[str] = web.BOOTSTRAP_MARKERS) -> DataFrame:
+    """Framework adoption per capture day (UTC) and country suffix.
+
+    ``day, tld, country, framework_sites, sites, ratio``: for each day, the
+    distinct hosts with an HTML page captured that day and those with a
+    framework page that day. Same page, host and stylesheet rules as
+    :func:`framework_adoption`, no support threshold.
+    """
+    dim = _dim(tld_countries)
+    p = (pages(records.select("url", "content_type", "payload", "warc_date"))
+         .join(dim.select("tld"), "tld", "left_semi"))
+    flags = (p.select(utc_day("warc_date").alias("day"), "tld", "host",
+                      web.uses_framework("payload", markers).alias("fw"))
+             .groupBy("day", "tld", "host").agg(F.bool_or("fw").alias("framework")))
+    counts = flags.groupBy("day", "tld").agg(
+        F.count_if("framework").alias("framework_sites"), F.count("*").alias("sites"))
+    return (with_ratio(counts).join(dim, "tld")
+            .select("day", "tld", "country", "framework_sites", "sites", "ratio"))

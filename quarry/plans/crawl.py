@@ -167,3 +167,8 @@ def page_word_count(spark: SparkSession, tables_dir: str,
     written = spark.read.parquet(f"{out_dir}/counts")
     write_counts(written, f"{out_dir}/lines", "tld", "word", "n")
     return written
+
+
+def adoption_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Framework adoption per UTC capture day and country suffix."""
+    return crawl.adoption_by_day(_records(spark, tables_dir), _dim(spark, tables_dir))

@@ -270,3 +270,25 @@ def test_stylesheets_match_python_regex(spark, sf001, odd):
         got = {(r.file, r.record_offset): r.stylesheets for r in crawl_jobs.with_stylesheets(spark, tables_dir).collect()}
         assert got == expect
         assert any(expect.values())
+
+
+def test_adoption_by_day_uses_utc_days(spark):
+    import datetime as dt
+
+    def at(i, url, html, when):
+        r = page(i, url, html)
+        r["warc_date"] = when
+        return r
+    rows = [at(0, "http://a.nl/", '<link rel="stylesheet" href="bootstrap.css"/>', dt.datetime(2026, 2, 6, 23, 30)),
+            at(1, "http://a.nl/x", "<p/>", dt.datetime(2026, 2, 7, 0, 30)),
+            at(2, "http://b.nl/", "<p/>", dt.datetime(2026, 2, 7, 1, 0))]
+    dim = spark.createDataFrame([("nl", "Netherlands")], "tld string, country string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = records(spark, rows)
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((str(r.day), r.framework_sites, r.sites) for r in crawl.adoption_by_day(df, dim).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2026-02-06", 1, 1), ("2026-02-07", 0, 2)]
