@@ -66,6 +66,18 @@ def head_of(html: Column | str) -> Column:
     return F.substring_index(_c(html), BODY_TAG, 1)
 
 
+def payload_head(payload: Column | str) -> Column:
+    """The decoded head of an HTML payload: :func:`head_of` (:func:`html_of`),
+    computed by cutting the raw bytes first.
+
+    '<body' is ASCII, and in UTF-8 an ASCII byte never occurs inside a
+    multi-byte sequence nor is swallowed by a replaced invalid one, so the
+    first '<body' of the bytes is the first '<body' of the decoded text.
+    Cutting first means the page body is never decoded.
+    """
+    return F.make_valid_utf8(F.substring_index(_c(payload).cast("string"), BODY_TAG, 1))
+
+
 def stylesheets_of(head: Column | str, pattern: str = STYLESHEET_PATTERN) -> Column:
     """All non-overlapping matches of the stylesheet pattern, left to right."""
     return F.regexp_extract_all(_c(head), F.lit(pattern), 0)
@@ -85,7 +97,7 @@ def links_marker(stylesheets: Column | str, markers: Sequence[str] = BOOTSTRAP_M
 def uses_framework(payload: Column | str, markers: Sequence[str] = BOOTSTRAP_MARKERS,
                    pattern: str = STYLESHEET_PATTERN) -> Column:
     """True when the page head links a stylesheet whose match holds a marker."""
-    return links_marker(stylesheets_of(head_of(html_of(payload)), pattern), markers)
+    return links_marker(stylesheets_of(payload_head(payload), pattern), markers)
 
 
 def sha1_base32(data: Column | str) -> Column:

@@ -95,14 +95,14 @@ def filter_html(records: DataFrame) -> DataFrame:
 def with_html_head(records: DataFrame) -> DataFrame:
     """HTML records with the decoded page text before the first '<body'."""
     rows = (records.where(web.is_html("content_type"))
-            .select(*KEY, web.head_of(web.html_of("payload")).alias("head")))
+            .select(*KEY, web.payload_head("payload").alias("head")))
     return drop_copies(records, rows)
 
 
 def with_stylesheets(records: DataFrame, pattern: str = web.STYLESHEET_PATTERN) -> DataFrame:
     """HTML records with every stylesheet-link match in the page head."""
     rows = (records.where(web.is_html("content_type"))
-            .select(*KEY, web.stylesheets_of(web.head_of(web.html_of("payload")), pattern)
+            .select(*KEY, web.stylesheets_of(web.payload_head("payload"), pattern)
                     .alias("stylesheets")))
     return drop_copies(records, rows)
 

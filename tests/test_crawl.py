@@ -292,3 +292,12 @@ def test_adoption_by_day_uses_utc_days(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("2026-02-06", 1, 1), ("2026-02-07", 0, 2)]
+
+
+def test_head_cut_on_bytes_equals_cut_on_text(spark):
+    # made-up payloads with invalid UTF-8 next to the body tag
+    payloads = [b"<head>\xe9\xff</head><body>x", b"\xe2\x82<body>\xe2\x82", b"caf\xc3\xa9<BODY>no cut",
+                b"\xf0\x9f\x98<body", b"", b"<body><body>", b"\xc3<body>"]
+    df = spark.createDataFrame([(bytearray(p),) for p in payloads], "p binary")
+    got = [r.h for r in df.select(web.payload_head("p").alias("h")).collect()]
+    assert got == [p.decode("utf-8", "replace").split("<body", 1)[0] for p in payloads]
