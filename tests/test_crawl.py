@@ -9,7 +9,6 @@ import re
 from collections import Counter
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from quarry.functions import web
 from quarry.operators import crawl
