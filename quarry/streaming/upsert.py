@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system Hadoop resolves it to."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """The folder of one micro-batch's rows."""
     return f"{root}/batch_id={batch_id}"
 
 
