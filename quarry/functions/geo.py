@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # dots, an optional decimal comma and decimals.
 DUTCH_PREFIX = "^-?[0-9.]*,?[0-9]*"
 
+# A decimal number as text: optional sign, digits with an optional point (or
+# a point and digits), optional exponent, surrounding white space allowed;
+# also NaN and infinities. Java-only forms such as '1d', '2f' or hex floats,
+# which a plain cast would accept, are not numbers here.
+DECIMAL = (r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+           r"|^\s*[+-]?(?i:nan|inf|infinity)\s*$")
+
 # RD origin (Amersfoort) in metres and degrees.
 RD_X0, RD_Y0 = 155000.0, 463000.0
 LAT0, LON0 = 52.15517440, 5.38720621
@@ -64,14 +71,20 @@ def dutch_number_sql(s: str) -> str:
             f"try_cast(replace(replace({prefix}, '.', ''), ',', '.') AS DOUBLE) END")
 
 
+def decimal_sql(s: str) -> str:
+    """SQL reading text as a decimal number, NULL when it is not one."""
+    pattern = DECIMAL.replace("\\", "\\\\")
+    return f"CASE WHEN {s} RLIKE '{pattern}' THEN try_cast({s} AS DOUBLE) END"
+
+
 def comma_decimal_sql(s: str) -> str:
     """SQL for decimal-comma text: every ',' read as '.', NULL when not a number."""
-    return f"try_cast(replace({s}, ',', '.') AS DOUBLE)"
+    return decimal_sql(f"replace({s}, ',', '.')")
 
 
 def decimal_year_sql(s: str) -> str:
     """SQL for a year given as a decimal number, truncated to an integer."""
-    return f"try_cast(try_cast({s} AS DOUBLE) AS INT)"
+    return f"try_cast({decimal_sql(s)} AS INT)"
 
 
 def rd_lat_sql(x: str, y: str) -> str:
@@ -117,14 +130,19 @@ def dutch_number(s: Column | str) -> Column:
     return F.when(prefix.rlike("[0-9]"), number)
 
 
+def decimal(s: Column | str) -> Column:
+    """Text read as a decimal number (see ``DECIMAL``), NULL when it is not one."""
+    return F.when(_c(s).rlike(DECIMAL), _c(s).try_cast("double"))
+
+
 def comma_decimal(s: Column | str) -> Column:
     """Decimal-comma text to double: every ',' read as '.', NULL when not a number."""
-    return F.replace(_c(s), F.lit(","), F.lit(".")).try_cast("double")
+    return decimal(F.replace(_c(s), F.lit(","), F.lit(".")))
 
 
 def decimal_year(s: Column | str) -> Column:
     """Year text read as a decimal number and truncated to int ('1973.0' -> 1973)."""
-    return _c(s).try_cast("double").try_cast("int")
+    return decimal(s).try_cast("int")
 
 
 def rd_to_wgs84(x: Column | str, y: Column | str) -> tuple[Column, Column]:

@@ -3,7 +3,9 @@ against a brute-force pairing."""
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +129,36 @@ def test_load_writes_clean_and_quarantine(spark, odd, tmp_path):
     clean = geo_jobs.load_artworks(spark, odd, out)
     assert clean.count() + spark.read.parquet(f"{out}/quarantine").count() == \
         spark.read.parquet(f"{odd}/artworks.parquet").count()
+
+
+def _py_dutch(s):
+    if s is None:
+        return None
+    prefix = re.match(r"-?[0-9.]*,?[0-9]*", s).group(0)
+    return float(prefix.replace(".", "").replace(",", ".")) if re.search("[0-9]", prefix) else None
+
+
+def _py_decimal(s):
+    if s is None or not re.fullmatch(r"\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*"
+                                     r"|\s*[+-]?(?i:nan|inf|infinity)\s*", s):
+        return None
+    return float(s)
+
+
+def test_number_rules_on_random_text(spark):
+    rng = random.Random(11)
+    alphabet = "0123456789..,,--+ eEdfx"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += ["1d", "2f", "0x1p3", "1_000", " 7 ", "NaN", "-inf", "1973.0", "1973d", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(G.dutch_number("s").alias("d"), G.comma_decimal("s").alias("c"),
+                    G.decimal_year("s").alias("y")).collect()
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and
+                                             (a == b or (math.isnan(a) and math.isnan(b))))
+    for t, r in zip(texts, got):
+        comma = _py_decimal(t.replace(",", ".")) if t is not None else None
+        year = _py_decimal(t)
+        year = int(year) if year is not None and math.isfinite(year) and abs(year) < 2 ** 31 else None
+        assert same(r.d, _py_dutch(t)) and same(r.c, comma) and r.y == year, (t, r)
