@@ -60,3 +60,17 @@ def test_counts_written_as_tab_lines(spark, sf0001, tmp_path):
     assert written == counts
     text_jobs.word_count(spark, sf0001, out)
     assert spark.read.text(f"{out}/lines").count() == len(counts)
+
+
+def test_tokens_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(3)
+    alphabet = ["a", "B", ",", " ", "\t", "\n", "\r", "\f", " ", " ", "é", "ﬁ", "'"]
+    lines = [("d", i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))) for i in range(1500)]
+    df = spark.createDataFrame(lines, "doc string, line_no long, value string")
+    got = sorted((r.line_no, r.pos, r.token) for r in text.tokenize(df).collect())
+    expect = sorted((i, p + 1, t) for _, i, v in lines
+                    for p, t in enumerate(w for w in re.split("[ \t\n\r\f]+", v) if w))
+    assert got == expect
