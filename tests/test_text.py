@@ -67,7 +67,7 @@ def test_tokens_on_random_text(spark):
     import re
 
     rng = random.Random(3)
-    alphabet = ["a", "B", ",", " ", "\t", "\n", "\r", "\f", " ", " ", "é", "ﬁ", "'"]
+    alphabet = ["a", "B", ",", " ", "\t", "\n", "\r", "\f", "\u00a0", "\u2003", "\u00e9", "\ufb01", "'"]
     lines = [("d", i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))) for i in range(1500)]
     df = spark.createDataFrame(lines, "doc string, line_no long, value string")
     got = sorted((r.line_no, r.pos, r.token) for r in text.tokenize(df).collect())
