@@ -248,6 +248,7 @@ class WarcReader(DataSourceReader):
 
     def read(self, partition):
         import pyarrow as pa
+
         arrow_schema = pa.schema([
             ("file", pa.string()), ("record_offset", pa.int64()), ("warc_type", pa.string()),
             ("record_id", pa.string()), ("url", pa.string()), ("warc_date", pa.timestamp("us", tz="UTC")),
@@ -255,17 +256,22 @@ class WarcReader(DataSourceReader):
             ("payload_length", pa.int64()), ("http_header", pa.string()), ("payload", pa.binary()),
             ("block_digest", pa.string()), ("payload_digest", pa.string()), ("error", pa.string()),
         ])
+
+        def batch(rows: list[tuple]):
+            columns = list(zip(*rows))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(col, type=field.type) for col, field in zip(columns, arrow_schema)],
+                schema=arrow_schema)
+
         rows: list[tuple] = []
         with open_archive(partition.path) as stream:
             for row in iter_records(stream, partition.path, self.include_payload):
                 rows.append(row)
                 if len(rows) >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows],
-                                                     schema=arrow_schema)
+                    yield batch(rows)
                     rows = []
         if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows],
-                                             schema=arrow_schema)
+            yield batch(rows)
 
 
 class WarcDataSource(DataSource):
