@@ -1,18 +1,22 @@
 """A per-host table of pages and framework use, merged as archive files arrive.
 
+Every per-host value is associative (page counts add up, first and last
+capture times take the min and max), so a merge never rewrites the table:
+it writes only the per-host aggregate of the new files as a delta, and the
+table is the combination of a compacted base and the deltas after it.
 State lives under one folder:
 
-* ``versions/v=N``: the full host table after merge N;
-* ``merged/v=N``: the archive files merge N added. It is written last and
-  is the commit of merge N: a version without it does not exist.
-
-A merge reads the newest committed version, skips files already merged,
-aggregates the new files' pages per host, combines that with the previous
-table by host (sums for counts, min and max for times) and writes version
-N+1, then its commit. A stop at any point leaves the last commit intact, and
-rerunning the merge rewrites the uncommitted version, so no file is skipped
-or counted twice. Every version is read back from storage, so lineage never
-grows across merges.
+* ``deltas/v=N``: per-host aggregate of the files merge N added;
+* ``merged/v=N``: those files. Written last, it is the commit of merge N: a
+  delta without it does not exist, and is rewritten by the next merge;
+* ``base/v=N``: the whole table as of merge N, written by :meth:`SiteTable.compact`.
+
+A merge reads the committed file list, skips files already merged, and
+writes version N+1. A stop at any point leaves the last commit intact, so
+no file is skipped or counted twice. Merges cost the size of their files,
+not of the table; compaction (every ``compact_every`` merges) bounds the
+number of deltas a read combines. Every version is read from storage, so
+lineage never grows.
 """
 
 from __future__ import annotations
@@ -52,13 +56,12 @@ def host_pages(records: DataFrame, markers: Sequence[str] = web.BOOTSTRAP_MARKER
         F.min("warc_date").alias("first_seen"), F.max("warc_date").alias("last_seen"))
 
 
-def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Host tables added together by host."""
-    cols = [f.name for f in HOST_SCHEMA.fields]
-    return (old.select(*cols).unionByName(new.select(*cols)).groupBy("host").agg(
+def fold(hosts: DataFrame) -> DataFrame:
+    """Per-host rows from several deltas (or a base and deltas) added up by host."""
+    return hosts.groupBy("host").agg(
         F.first("tld").alias("tld"), F.sum("pages").alias("pages"),
         F.sum("framework_pages").alias("framework_pages"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def with_use(hosts: DataFrame) -> DataFrame:
@@ -66,10 +69,10 @@ def with_use(hosts: DataFrame) -> DataFrame:
 
 
 class SiteTable:
-    """The versioned host table under ``root``."""
+    """The host table under ``root``, merged from archive files in batches."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.spark, self.root, self.compact_every = spark, root.rstrip("/"), compact_every
         shared_dir(spark)
 
     def _committed(self) -> list[int]:
@@ -78,6 +81,13 @@ class SiteTable:
         log = self.spark.read.parquet(f"{self.root}/merged")
         return sorted(r["v"] for r in log.select("v").distinct().collect())
 
+    def _base_of(self, committed: list[int]) -> int:
+        """The newest committed version with a complete base, or 0."""
+        for v in reversed(committed):
+            if path_exists(self.spark, f"{self.root}/base/v={v}/_SUCCESS"):
+                return v
+        return 0
+
     def version(self) -> int:
         done = self._committed()
         return done[-1] if done else 0
@@ -88,10 +98,24 @@ class SiteTable:
         return self.spark.read.parquet(f"{self.root}/merged").select("file")
 
     def table(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        """The host table as of the newest committed merge."""
+        committed = self._committed()
+        if not committed:
             return self.spark.createDataFrame([], HOST_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/versions/v={v}")
+        base = self._base_of(committed)
+        deltas = [f"{self.root}/deltas/v={v}" for v in committed if v > base]
+        if not deltas:
+            return self.spark.read.parquet(f"{self.root}/base/v={base}")
+        rows = self.spark.read.parquet(*deltas)
+        if base:
+            rows = self.spark.read.parquet(f"{self.root}/base/v={base}").unionByName(rows)
+        return fold(rows)
+
+    def compact(self) -> None:
+        """Write the current table as the base of the newest version."""
+        committed = self._committed()
+        if committed and self._base_of(committed) != committed[-1]:
+            self.table().write.mode("overwrite").parquet(f"{self.root}/base/v={committed[-1]}")
 
     def merge(self, records: DataFrame, files: Iterable[str] | DataFrame) -> int:
         """Merge the records of ``files`` not merged before; returns the new version.
@@ -109,9 +133,10 @@ class SiteTable:
             return self.version()
         v = self.version() + 1
         batch = records.join(bounded_broadcast(new_files), "file", "left_semi")
-        combine(self.table(), host_pages(batch)).write.mode("overwrite").parquet(
-            f"{self.root}/versions/v={v}")
+        host_pages(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/v={v}")
         new_files.withColumn("v", F.lit(v)).write.mode("overwrite").parquet(f"{self.root}/merged/v={v}")
+        if self.compact_every and v % self.compact_every == 0:
+            self.compact()
         return v
 
 

@@ -26,3 +26,19 @@ def test_merge_order_restart_and_repeats(spark, odd, tmp_path):
     cols = ["host", "tld", "pages", "framework_pages", "first_seen", "last_seen", "uses_framework"]
     assert rows_of(with_use(table.table()).select(*cols).collect()) == expect
     assert table.merge(spread, files) == 3
+
+
+def test_compaction_keeps_the_table(spark, odd, tmp_path):
+    records = spark.read.parquet(f"{odd}/crawl_records.parquet")
+    spread = records.withColumn("file", F.concat(F.col("file"), F.lit("#"),
+                                                 (F.col("record_offset") % 7).cast("string")))
+    files = sorted(r.file for r in spread.select("file").distinct().collect())
+    table = SiteTable(spark, str(tmp_path / "hosts"), compact_every=2)
+    for f in files:
+        table.merge(spread, [f])
+    cols = ["host", "tld", "pages", "framework_pages", "first_seen", "last_seen", "uses_framework"]
+    expect = rows_of(with_use(host_pages(spread)).select(*cols).collect())
+    assert table.version() == 7
+    assert rows_of(with_use(table.table()).select(*cols).collect()) == expect
+    table.compact()
+    assert rows_of(with_use(table.table()).select(*cols).collect()) == expect
