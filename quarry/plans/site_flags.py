@@ -65,6 +65,7 @@ def fold(hosts: DataFrame) -> DataFrame:
 
 
 def with_use(hosts: DataFrame) -> DataFrame:
+    """Adds ``uses_framework``: the host has at least one framework page."""
     return hosts.withColumn("uses_framework", F.col("framework_pages") > 0)
 
 
