@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from quarry.functions import geo
 from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
-# Largest replicated (9x) side, in rows, that is broadcast; above it the join
-# shuffles on the cell and adaptive execution splits dense (hot) cells.
-BAND_BROADCAST_MAX_ROWS = 2_000_000
+# Largest replicated (9x) side, in rows, that is broadcast (about 100 bytes a
+# row, so some 50 MB); above it the join shuffles on the cell and adaptive
+# execution splits dense (hot) cells.
+BAND_BROADCAST_MAX_ROWS = 500_000
 
 
 def parse_locale_numbers(addresses: DataFrame) -> DataFrame:

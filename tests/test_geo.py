@@ -162,3 +162,17 @@ def test_number_rules_on_random_text(spark):
         year = _py_decimal(t)
         year = int(year) if year is not None and math.isfinite(year) and abs(year) < 2 ** 31 else None
         assert same(r.d, _py_dutch(t)) and same(r.c, comma) and r.y == year, (t, r)
+
+
+def test_band_join_without_broadcast_is_the_same(spark, monkeypatch):
+    rng = random.Random(9)
+    left = [(i, rng.uniform(0, 200), rng.uniform(0, 200)) for i in range(200)]
+    right = [(j, rng.uniform(0, 200), rng.uniform(0, 200)) for j in range(300)]
+    ldf = spark.createDataFrame(left, "id long, x double, y double")
+    rdf = spark.createDataFrame(right, "rid long, x double, y double")
+    broadcast = {(r.id, r.rid) for r in geo.band_join(ldf, rdf, 10.0).collect()}
+    monkeypatch.setattr(geo, "BAND_BROADCAST_MAX_ROWS", 0)
+    shuffled = geo.band_join(ldf, rdf, 10.0)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.rid) for r in shuffled.collect()} == broadcast
+    assert "NestedLoopJoin" not in plan
