@@ -8,6 +8,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import Row
 
 from quarry.functions import web
@@ -176,10 +177,12 @@ def test_ingest_errors_match_python(spark, odd, tmp_path):
     assert spark.read.parquet(f"{out}/records").count() == len(expect)
 
 
-def test_html_pages_and_head_match_python_decoding(spark, sf001):
-    dim = {r.tld for r in read_table(spark, sf001, "tld_countries").collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_html_pages_and_head_match_python_decoding(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    dim = {r.tld for r in read_table(spark, tables_dir, "tld_countries").collect()}
     pages, heads = {}, {}
-    for r in _python_records(spark, sf001):
+    for r in _python_records(spark, tables_dir):
         if r.content_type is None or "text/html" not in r.content_type:
             continue
         html = bytes(r.payload).decode("utf-8", "replace")
@@ -187,16 +190,18 @@ def test_html_pages_and_head_match_python_decoding(spark, sf001):
         parts = r.url.split("/") if r.url else []
         if len(parts) >= 3 and parts[2].rstrip(".").split(".")[-1] in dim:
             pages[(r.file, r.record_offset)] = (r.url, html)
-    got = {(r.file, r.record_offset): (r.url, r.html) for r in crawl_jobs.html_pages(spark, sf001).collect()}
+    got = {(r.file, r.record_offset): (r.url, r.html) for r in crawl_jobs.html_pages(spark, tables_dir).collect()}
     assert got == pages
-    got_heads = {(r.file, r.record_offset): r.head for r in crawl_jobs.with_html_head(spark, sf001).collect()}
+    got_heads = {(r.file, r.record_offset): r.head for r in crawl_jobs.with_html_head(spark, tables_dir).collect()}
     assert got_heads == heads
 
 
-def test_page_word_count_matches_python(spark, sf001, tmp_path):
-    dim = {r.tld for r in read_table(spark, sf001, "tld_countries").collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_word_count_matches_python(spark, request, which, tmp_path):
+    tables_dir = request.getfixturevalue(which)
+    dim = {r.tld for r in read_table(spark, tables_dir, "tld_countries").collect()}
     expect = Counter()
-    for r in _python_records(spark, sf001):
+    for r in _python_records(spark, tables_dir):
         if r.content_type is None or "text/html" not in r.content_type or r.url is None:
             continue
         parts = r.url.split("/")
@@ -208,7 +213,7 @@ def test_page_word_count_matches_python(spark, sf001, tmp_path):
                 if w:
                     expect[(tld, w)] += 1
     out = str(tmp_path / "pwc")
-    got = {(r.tld, r.word): r.n for r in crawl_jobs.page_word_count(spark, sf001, out).collect()}
+    got = {(r.tld, r.word): r.n for r in crawl_jobs.page_word_count(spark, tables_dir, out).collect()}
     assert got == dict(expect)
     assert spark.read.text(f"{out}/lines").count() == len(expect)
 
