@@ -21,7 +21,8 @@ def record(kind: str, body: bytes, url: str | None = "http://a.nl/", http: bytes
 
 
 HTML_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1\r\n"
-# A payload that itself holds the text of a WARC header, to show framing uses Content-Length.
+# A made-up payload that itself holds the text of a WARC header (and a byte that
+# is not UTF-8), to show framing uses Content-Length.
 TRICKY = b"<html>WARC/1.0\r\nWARC-Type: response\r\n\r\ncaf\xe9</html>"
 
 
@@ -49,6 +50,7 @@ def test_warc_plain_and_gzip(spark, tmp_path):
 
 
 def test_warc_truncated_and_empty(spark, tmp_path):
+    # a made-up archive whose second record is cut short, and an empty file
     whole = record("response", b"0123456789", http=b"HTTP/1.1 200 OK\r\n")
     (tmp_path / "t.warc").write_bytes(whole + whole[:-20])
     (tmp_path / "e.warc").write_bytes(b"")
