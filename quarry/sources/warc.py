@@ -83,8 +83,14 @@ def _http_fields(header: bytes) -> tuple[int | None, str | None]:
 
 
 def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
-               warc_header_bytes: int, include_payload: bool = True, error: str | None = None) -> tuple:
-    """One output row from a parsed WARC header and its content block."""
+               warc_header_bytes: int, include_payload: bool = True, error: str | None = None,
+               limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES)) -> tuple:
+    """One output row from a parsed WARC header and its content block.
+
+    ``limits`` are the largest WARC header and HTTP header, in bytes, that
+    count as well formed.
+    """
+    warc_max, http_max = limits
     warc_content_type = headers.get("content-type", "")
     http_header = status = content_type = None
     payload = block
@@ -93,10 +99,10 @@ def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
         if raw_header is not None:
             status, content_type = _http_fields(raw_header)
             http_header = raw_header.decode("utf-8", "replace")
-            if error is None and len(raw_header) > HTTP_HEADER_MAX_BYTES:
+            if error is None and len(raw_header) > http_max:
                 error = "http_header_size"
     url = headers.get("warc-target-uri")
-    if error is None and warc_header_bytes > WARC_HEADER_MAX_BYTES:
+    if error is None and warc_header_bytes > warc_max:
         error = "warc_header_size"
     if error is None and url is not None and _URI_BAD.search(url):
         error = "uri"
@@ -106,7 +112,8 @@ def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
             headers.get("warc-block-digest"), headers.get("warc-payload-digest"), error)
 
 
-def iter_records(stream, file: str, include_payload: bool = True):
+def iter_records(stream, file: str, include_payload: bool = True,
+                 limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES)):
     """Yield one row per record of a decompressed WARC byte stream."""
     offset = 0
     while True:
@@ -123,7 +130,7 @@ def iter_records(stream, file: str, include_payload: bool = True):
         while True:
             h = stream.readline()
             if not h:
-                yield record_row(file, start, headers, b"", header_bytes, include_payload, "truncated")
+                yield record_row(file, start, headers, b"", header_bytes, include_payload, "truncated", limits)
                 return
             offset += len(h)
             header_bytes += len(h)
@@ -134,14 +141,14 @@ def iter_records(stream, file: str, include_payload: bool = True):
         try:
             length = int(headers.get("content-length", ""))
         except ValueError:
-            yield record_row(file, start, headers, b"", header_bytes, include_payload, "content_length")
+            yield record_row(file, start, headers, b"", header_bytes, include_payload, "content_length", limits)
             return
         block = stream.read(length)
         offset += len(block)
         if len(block) < length:
-            yield record_row(file, start, headers, block, header_bytes, include_payload, "truncated")
+            yield record_row(file, start, headers, block, header_bytes, include_payload, "truncated", limits)
             return
-        yield record_row(file, start, headers, block, header_bytes, include_payload)
+        yield record_row(file, start, headers, block, header_bytes, include_payload, None, limits)
 
 
 def parse_single(data: bytes, file: str, offset: int) -> tuple:
@@ -242,6 +249,8 @@ class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.pattern = options.get("path", "")
         self.include_payload = options.get("include_payload", "true").lower() != "false"
+        self.limits = (int(options.get("warc_header_max_bytes", WARC_HEADER_MAX_BYTES)),
+                       int(options.get("http_header_max_bytes", HTTP_HEADER_MAX_BYTES)))
 
     def partitions(self):
         return [_FilePartition(p) for p in expand(self.pattern)]
@@ -265,7 +274,7 @@ class WarcReader(DataSourceReader):
 
         rows: list[tuple] = []
         with open_archive(partition.path) as stream:
-            for row in iter_records(stream, partition.path, self.include_payload):
+            for row in iter_records(stream, partition.path, self.include_payload, self.limits):
                 rows.append(row)
                 if len(rows) >= BATCH_ROWS:
                     yield batch(rows)
@@ -275,7 +284,9 @@ class WarcReader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """``format("warc")``: options ``path`` (a glob) and ``include_payload``."""
+    """``format("warc")``: options ``path`` (a glob), ``include_payload``, and the
+    limits ``warc_header_max_bytes`` (default 8192) and ``http_header_max_bytes``
+    (default 32768) beyond which a record's ``error`` is set."""
 
     @classmethod
     def name(cls) -> str:
@@ -295,10 +306,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def warc_scan(spark: SparkSession, pattern: str, include_payload: bool = True) -> DataFrame:
+def warc_scan(spark: SparkSession, pattern: str, include_payload: bool = True,
+              warc_header_max_bytes: int = WARC_HEADER_MAX_BYTES,
+              http_header_max_bytes: int = HTTP_HEADER_MAX_BYTES) -> DataFrame:
     """Records of every archive file matching ``pattern``, one task per file."""
     register(spark)
     return (spark.read.format("warc").option("include_payload", str(include_payload).lower())
+            .option("warc_header_max_bytes", warc_header_max_bytes)
+            .option("http_header_max_bytes", http_header_max_bytes)
             .load(pattern))
 
 

@@ -127,3 +127,12 @@ def test_sequencefile_bytes_values_keep_every_byte(spark, tmp_path):
     rows = sorted(warc.read_sequencefiles(spark, path, min_splits=4).collect(), key=lambda r: r.record_offset)
     assert [bytes(r.payload) for r in rows] == [b"caf\xe9 " * (i + 1) for i in range(20)]
     assert all(r.error is None for r in rows)
+
+
+def test_warc_header_limits_are_options(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nX-Pad: " + b"a" * 100 + b"\r\n"
+    (tmp_path / "l.warc").write_bytes(record("response", b"<p/>", http=http))
+    path = str(tmp_path / "l.warc")
+    assert warc.warc_scan(spark, path).collect()[0].error is None
+    assert warc.warc_scan(spark, path, http_header_max_bytes=64).collect()[0].error == "http_header_size"
+    assert warc.warc_scan(spark, path, warc_header_max_bytes=64).collect()[0].error == "warc_header_size"
