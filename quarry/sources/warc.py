@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from quarry.functions.web import URI_BAD_CHAR
 from quarry.session import local_path
 
 WARC_SCHEMA = T.StructType([
@@ -46,7 +47,7 @@ WARC_SCHEMA = T.StructType([
 # Reader limits: WARC header and HTTP header sizes in bytes.
 WARC_HEADER_MAX_BYTES = 8_192
 HTTP_HEADER_MAX_BYTES = 32_768
-_URI_BAD = re.compile(r"[^A-Za-z0-9._~:/?#\[\]@!$&'()*+,;=%-]")
+_URI_BAD = re.compile(URI_BAD_CHAR)
 BATCH_ROWS = 512
 
 
