@@ -103,10 +103,20 @@ def band_join(left: DataFrame, right: DataFrame, r: float,
     ``left`` is replicated to its 3x3 neighbour cells, so pass the smaller
     side as ``left``. Output: all columns of both sides, the coordinates
     renamed ``_lx, _ly`` and ``_rx, _ry``; other names must not clash.
+    Points with a NULL, NaN or infinite coordinate can satisfy no strict
+    bound, so they are left out before cells are computed.
     """
     lx, ly = left_xy
     rx, ry = right_xy
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+
+    def finite(*cols: str) -> F.Column:
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & (F.abs(F.col(c)) < F.lit(float("inf")))
+        return F.coalesce(cond, F.lit(False))
+
+    left, right = left.where(finite(lx, ly)), right.where(finite(rx, ry))
     lcell = (left
              .withColumnRenamed(lx, "_lx").withColumnRenamed(ly, "_ly")
              .withColumn("_dx", F.explode(offsets))

@@ -176,3 +176,11 @@ def test_band_join_without_broadcast_is_the_same(spark, monkeypatch):
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.rid) for r in shuffled.collect()} == broadcast
     assert "NestedLoopJoin" not in plan
+
+
+def test_band_join_skips_points_without_a_finite_position(spark):
+    left = spark.createDataFrame([(1, 0.0, 0.0), (2, float("inf"), 0.0), (3, float("nan"), 1.0), (4, None, 0.0)],
+                                 "id long, x double, y double")
+    right = spark.createDataFrame([(10, 1.0, 1.0), (11, float("inf"), 0.0), (12, 5.0, float("-inf"))],
+                                  "rid long, x double, y double")
+    assert [(r.id, r.rid) for r in geo.band_join(left, right, 10.0).collect()] == [(1, 10)]
