@@ -19,19 +19,23 @@ def _val(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recode_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both splits with action codes merged into three levels."""
     return ops.both_splits(_train(spark, tables_dir), _val(spark, tables_dir))
 
 
 def action_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation rows per recoded action code."""
     return ops.action_histogram(_val(spark, tables_dir))
 
 
 def index_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The function-name index fitted on training clicks, with counts."""
     train = _train(spark, tables_dir)
     return ops.function_dictionary(train, ops.fit_function_index(train))
 
 
 def sum_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summed recoded actions per candidate and function index, per split."""
     train, val = _train(spark, tables_dir), _val(spark, tables_dir)
     model = ops.fit_function_index(train)
     return (ops.sum_ratings(train, model).select(F.lit("train").alias("split"), "*")

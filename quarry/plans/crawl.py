@@ -22,71 +22,88 @@ def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The suffix-to-country dimension, names cleaned of backslashes."""
     return crawl.country_dimension(_dim(spark, tables_dir))
 
 
 def with_mime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record with its media type (content type before ';', lower-cased)."""
     return crawl.with_mime(_records(spark, tables_dir))
 
 
 def with_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record with the host part of its URL, kept as written."""
     return crawl.with_host(_records(spark, tables_dir))
 
 
 def with_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record with its host and the host's last label."""
     return crawl.with_tld(_records(spark, tables_dir))
 
 
 def filter_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose HTTP content type contains 'text/html'."""
     return crawl.filter_html(_records(spark, tables_dir))
 
 
 def with_html_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML records with the decoded page text before the first '<body'."""
     return crawl.with_html_head(_records(spark, tables_dir))
 
 
 def with_stylesheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML records with the stylesheet-link matches of their page head."""
     return crawl.with_stylesheets(_records(spark, tables_dir))
 
 
 def filter_framework_pages(spark: SparkSession, tables_dir: str,
                            markers: Sequence[str] = web.BOOTSTRAP_MARKERS) -> DataFrame:
+    """HTML records whose page head links a Bootstrap stylesheet."""
     return crawl.filter_framework_pages(_records(spark, tables_dir), markers)
 
 
 def country_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose host suffix is a country key."""
     return crawl.country_semi_join(_records(spark, tables_dir), _dim(spark, tables_dir))
 
 
 def country_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with its suffix and country name ('' when unknown)."""
     return crawl.country_lookup(_records(spark, tables_dir), _dim(spark, tables_dir))
 
 
 def html_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML records of country-suffix hosts as decoded (url, html) pages."""
     return crawl.html_pages(_records(spark, tables_dir), _dim(spark, tables_dir))
 
 
 def distinct_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per host that served an HTML page."""
     return crawl.distinct_sites(_records(spark, tables_dir))
 
 
 def sites_per_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct HTML-serving hosts per suffix."""
     return crawl.sites_per_tld(_records(spark, tables_dir))
 
 
 def sites_per_tld_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct HTML-serving hosts per suffix."""
     return crawl.sites_per_tld_approx(_records(spark, tables_dir))
 
 
 def framework_sites_per_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts per suffix with at least one Bootstrap page."""
     return crawl.framework_sites_per_tld(_records(spark, tables_dir))
 
 
 def adoption_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bootstrap hosts over all hosts per suffix, countries or not."""
     return crawl.adoption_ratio(_records(spark, tables_dir))
 
 
 def min_support(spark: SparkSession, tables_dir: str, min_sites: int = 100) -> DataFrame:
+    """Suffixes with at least ``min_sites`` distinct hosts."""
     return crawl.min_support(crawl.sites_per_tld(_records(spark, tables_dir)), min_sites)
 
 
@@ -109,6 +126,7 @@ def framework_adoption(spark: SparkSession, tables_dir: str, min_sites: int = 10
 
 
 def rank_by_ratio(spark: SparkSession, tables_dir: str, min_sites: int = 100) -> DataFrame:
+    """Qualifying country suffixes ranked by adoption, lowest first."""
     return crawl.rank_by_ratio(crawl.framework_adoption(
         _records(spark, tables_dir), _dim(spark, tables_dir), min_sites=min_sites))
 
@@ -123,23 +141,28 @@ def adoption_report(spark: SparkSession, tables_dir: str, min_sites: int = 100,
 
 def framework_adoption_by_country(spark: SparkSession, tables_dir: str,
                                   min_sites: int = 100) -> DataFrame:
+    """Adoption per country, suffixes of one country added up first."""
     return crawl.framework_adoption_by_country(_records(spark, tables_dir),
                                                _dim(spark, tables_dir), min_sites=min_sites)
 
 
 def warc_record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One (url, length, mime) row per record."""
     return crawl.warc_record_summary(_records(spark, tables_dir))
 
 
 def record_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and payload bytes per record type and media type."""
     return crawl.record_type_profile(_records(spark, tables_dir))
 
 
 def warc_digest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file, records whose declared digests disagree with the bytes."""
     return crawl.warc_digest_audit(_records(spark, tables_dir))
 
 
 def warc_validity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file, records with bad URI characters or oversized HTTP headers."""
     return crawl.warc_validity_audit(_records(spark, tables_dir))
 
 

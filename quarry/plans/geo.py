@@ -50,22 +50,27 @@ def load_artworks(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def parse_locale_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address coordinates parsed by the Dutch number rule, no row dropped."""
     return geo.parse_locale_numbers(_addresses(spark, tables_dir))
 
 
 def parse_comma_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artwork degrees with ',' read as '.', no row dropped."""
     return geo.parse_comma_decimals(_artworks(spark, tables_dir))
 
 
 def drop_unlocated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses whose parsed coordinates are present and non-zero."""
     return geo.drop_unlocated(_addresses(spark, tables_dir))
 
 
 def reproject_rd_to_wgs84(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean addresses in WGS84 degrees."""
     return geo.reproject_rd_to_wgs84(_addresses(spark, tables_dir))
 
 
 def reproject_wgs84_to_rd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks with parseable degrees in RD metres."""
     return geo.reproject_wgs84_to_rd(_artworks(spark, tables_dir))
 
 
@@ -80,37 +85,45 @@ def _pairs(spark: SparkSession, tables_dir: str, r: float) -> DataFrame:
 
 
 def band_join(spark: SparkSession, tables_dir: str, r: float = 20.0) -> DataFrame:
+    """Artwork-address pairs within a square of half-side ``r`` metres."""
     return _pairs(spark, tables_dir, r)
 
 
 def artwork_quarters(spark: SparkSession, tables_dir: str, r: float = 20.0) -> DataFrame:
+    """Earliest year per artwork name and quarter among nearby pairs."""
     return geo.artwork_quarters(_pairs(spark, tables_dir, r))
 
 
 def oldest_per_quarter(spark: SparkSession, tables_dir: str, r: float = 20.0) -> DataFrame:
+    """Earliest nearby artwork year per quarter."""
     return geo.oldest_per_quarter(_pairs(spark, tables_dir, r))
 
 
 def quarters_by_age(spark: SparkSession, tables_dir: str, r: float = 20.0, n: int = 20) -> DataFrame:
+    """The ``n`` quarters with the oldest nearby artworks, ranked."""
     return geo.quarters_by_age(geo.oldest_per_quarter(_pairs(spark, tables_dir, r)), n)
 
 
 def quarters_without_art(spark: SparkSession, tables_dir: str, r: float = 10.0) -> DataFrame:
+    """Quarters none of whose addresses has an artwork nearby (outer-join meaning)."""
     art, addr = _clean(spark, tables_dir)
     return geo.quarters_without_art(addr, geo.artwork_address_pairs(art, addr, r))
 
 
 def quarters_not_in(spark: SparkSession, tables_dir: str, r: float = 10.0) -> DataFrame:
+    """The same question with SQL's null-aware NOT IN."""
     art, addr = _clean(spark, tables_dir)
     return geo.quarters_not_in(spark, addr, geo.artwork_address_pairs(art, addr, r))
 
 
 def unmatched_artworks(spark: SparkSession, tables_dir: str, r: float = 10.0) -> DataFrame:
+    """Artworks whose name matched no nearby address, copies kept."""
     art, addr = _clean(spark, tables_dir)
     return geo.unmatched_artworks(art, geo.artwork_address_pairs(art, addr, r))
 
 
 def describe_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of clean artwork years."""
     return geo.describe_years(geo.clean_artworks(_artworks(spark, tables_dir)))
 
 

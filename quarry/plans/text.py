@@ -48,18 +48,22 @@ def keyword_count(spark: SparkSession, tables_dir: str,
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token of every line, with its position."""
     return text.tokenize(_lines(spark, tables_dir))
 
 
 def with_keyword(spark: SparkSession, tables_dir: str,
                  keywords: Sequence[str] = text.DEFAULT_KEYWORDS) -> DataFrame:
+    """Every token with the first keyword it contains."""
     return text.with_keyword(_lines(spark, tables_dir), keywords)
 
 
 def vocabulary_search(spark: SparkSession, tables_dir: str, term: str = "orlan") -> DataFrame:
+    """Counted words containing ``term`` in any case."""
     return text.vocabulary_search(text.word_count(_lines(spark, tables_dir)), term)
 
 
 def variant_totals(spark: SparkSession, tables_dir: str,
                    terms: Sequence[str] = text.DEFAULT_KEYWORDS) -> DataFrame:
+    """Summed counts of the words containing each term."""
     return text.variant_totals(text.word_count(_lines(spark, tables_dir)), terms)
