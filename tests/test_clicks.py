@@ -68,3 +68,36 @@ def test_recommendation_quality_by_hand(spark):
     assert r.candidates == 3
     assert abs(r.hit_rate - 2 / 3) < 1e-12 and abs(r.mrr - (0.5 + 1.0 + 0.0) / 3) < 1e-12
     assert abs(r.precision - 3 / 6) < 1e-12
+
+
+def test_als_functions_recovers_planted_groups(spark):
+    rows = []
+    for c in range(40):
+        group = c % 2
+        for f in range(8):
+            if f % 2 == group:
+                rows += [(c, 1000 + f, f"fn{f}", 6)] * (1 + (c + f) % 3)
+    train = clicks(spark, rows)
+    index = ops.fit_function_index(train)
+    model = ops.als_functions(ops.sum_ratings(train, index))
+    items = {r.function_index: np.array(r.features) for r in ops.item_factors(model, "function_index", "double").collect()}
+    users = {r.candidate_number: np.array(r.features) for r in ops.user_factors(model).collect()}
+    names = {r.function_index: r.function_name for r in ops.function_dictionary(train, index).collect()}
+    assert len(items) == 8 and all(np.isfinite(v).all() for v in items.values())
+    for c, u in users.items():
+        best = max(items, key=lambda i: float(u @ items[i]))
+        assert int(names[best][2:]) % 2 == c % 2
+
+
+def test_fit_recommender_saves_loadable_models(spark, sf0001, tmp_path):
+    from pyspark.ml.feature import StringIndexerModel
+    from pyspark.ml.recommendation import ALSModel
+
+    from quarry.plans import clicks as jobs
+
+    out = str(tmp_path / "rec")
+    prepared = jobs.fit_recommender(spark, sf0001, out)
+    assert prepared.columns == ["candidate_number", "function_index", "ecom_action"] and prepared.count() > 0
+    assert ALSModel.load(f"{out}/vacancy_model").rank == 10
+    assert ALSModel.load(f"{out}/function_model").itemFactors.count() > 0
+    assert len(StringIndexerModel.load(f"{out}/function_index").labels) > 0
