@@ -198,7 +198,7 @@ def quarters_not_in(spark: SparkSession, addr: DataFrame, pairs: DataFrame,
     if matched.count() <= max_broadcast_rows:
         return spark.sql(QUARTERS_NOT_IN_SQL, addresses=addr.select("quarter"), matched=matched)
     if not matched.where(F.col("quarter").isNull()).isEmpty():
-        return addr.select("quarter").limit(0)
+        return addr.select("quarter").where(F.lit(False))
     return (addr.select("quarter").where(F.col("quarter").isNotNull()).distinct()
             .join(matched, "quarter", "left_anti"))
 

@@ -153,6 +153,6 @@ def site_flags_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     records = read_table(spark, tables_dir, "crawl_records")
     files = records.select("file").distinct()
     table = SiteTable(spark, out_dir)
-    for i in range(batches):
+    for i in range(batches):  # every group is merged, so all files are
         table.merge(records, files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == i))
     return with_use(table.table())
