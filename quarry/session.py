@@ -1,4 +1,6 @@
-"""Session helpers: where jobs keep their outputs, and size-checked broadcasts."""
+"""Session helpers: where jobs keep their outputs (the shared folder named by
+``spark.checkpoint.dir``), broadcasts behind a row-count check, shipping this
+package to executors, and plain paths for Python's own file functions."""
 
 from __future__ import annotations
 
