@@ -41,6 +41,19 @@ def host_of(url: Column | str) -> Column:
     return F.get(F.split(_c(url), "/", 4), 2)
 
 
+def normalized_host_of(url: Column | str) -> Column:
+    """The host reduced to its name: user info, a port, a query or fragment
+    without a slash before it, and trailing dots removed; lower-cased.
+
+    'http://U@A.NL.:8080?q=1' gives 'a.nl'. NULL where :func:`host_of` is NULL.
+    """
+    h = host_of(url)
+    h = F.regexp_replace(h, "^[^@]*@", "")
+    h = F.regexp_replace(h, "[?#].*$", "")
+    h = F.regexp_replace(h, ":[0-9]*$", "")
+    return F.lower(F.rtrim(h, F.lit(".")))
+
+
 def tld_of(host: Column | str) -> Column:
     """Last '.'-separated label of the host once trailing dots are stripped."""
     return F.substring_index(F.rtrim(_c(host), F.lit(".")), ".", -1)

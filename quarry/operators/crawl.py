@@ -149,10 +149,15 @@ def html_pages(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pages and sites
 
-def pages(records: DataFrame) -> DataFrame:
-    """HTML records with a host: ``url, host, tld`` plus the remaining columns."""
+def pages(records: DataFrame, normalize: bool = False) -> DataFrame:
+    """HTML records with a host: ``url, host, tld`` plus the remaining columns.
+
+    Hosts are kept as written; ``normalize=True`` reduces them to lower-case
+    names first (:func:`quarry.functions.web.normalized_host_of`).
+    """
+    host = web.normalized_host_of("url") if normalize else web.host_of("url")
     return (records.where(web.is_html("content_type"))
-            .withColumn("host", web.host_of("url"))
+            .withColumn("host", host)
             .where(F.col("host").isNotNull())
             .withColumn("tld", web.tld_of("host")))
 
@@ -163,14 +168,14 @@ def distinct_sites(records: DataFrame) -> DataFrame:
 
 
 def site_flags(records: DataFrame, markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
-               countries: DataFrame | None = None) -> DataFrame:
+               countries: DataFrame | None = None, normalize: bool = False) -> DataFrame:
     """One row per site: ``tld, host, framework`` (some page links a marker).
 
     With ``countries`` (a dimension with a ``tld`` column), only hosts whose
     suffix is a key are kept, and the filter runs before any payload is
     decoded.
     """
-    p = pages(records.select("url", "content_type", "payload"))
+    p = pages(records.select("url", "content_type", "payload"), normalize)
     if countries is not None:
         p = p.join(countries.select("tld"), "tld", "left_semi")
     return (p.select("tld", "host", web.uses_framework("payload", markers).alias("fw"))
@@ -226,29 +231,30 @@ def min_support(sites: DataFrame, min_sites: int = 100) -> DataFrame:
 
 def framework_adoption(records: DataFrame, tld_countries: DataFrame,
                        markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
-                       min_sites: int = 100) -> DataFrame:
+                       min_sites: int = 100, normalize: bool = False) -> DataFrame:
     """Share of each country suffix's sites whose page head links the framework.
 
     One pass over the records: filter HTML pages, keep country suffixes with
     a broadcast semi-join, flag each page, reduce to one flag per host, then
     count per suffix. Columns ``tld, country, framework_sites, sites, ratio``.
+    ``normalize=True`` compares hosts by lower-case name (see :func:`pages`).
     """
     dim = _dim(tld_countries)
-    counts = min_support(tld_counts(site_flags(records, markers, dim)), min_sites)
+    counts = min_support(tld_counts(site_flags(records, markers, dim, normalize)), min_sites)
     return (with_ratio(counts).join(dim, "tld")
             .select("tld", "country", "framework_sites", "sites", "ratio"))
 
 
 def framework_adoption_by_country(records: DataFrame, tld_countries: DataFrame,
                                   markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
-                                  min_sites: int = 100) -> DataFrame:
+                                  min_sites: int = 100, normalize: bool = False) -> DataFrame:
     """Adoption per country: suffixes sharing a country add up before the threshold.
 
     A host belongs to exactly one suffix, so summing per-suffix distinct
     counts equals a distinct count over the country's hosts.
     """
     dim = _dim(tld_countries)
-    per_tld = tld_counts(site_flags(records, markers, dim)).join(dim, "tld")
+    per_tld = tld_counts(site_flags(records, markers, dim, normalize)).join(dim, "tld")
     by_country = per_tld.groupBy("country").agg(
         F.sort_array(F.collect_list("tld")).alias("tlds"),
         F.sum("framework_sites").alias("framework_sites"),

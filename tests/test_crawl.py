@@ -305,3 +305,16 @@ def test_head_cut_on_bytes_equals_cut_on_text(spark):
     df = spark.createDataFrame([(bytearray(p),) for p in payloads], "p binary")
     got = [r.h for r in df.select(web.payload_head("p").alias("h")).collect()]
     assert got == [p.decode("utf-8", "replace").split("<body", 1)[0] for p in payloads]
+
+
+def test_normalized_hosts_merge_spellings(spark):
+    urls = ["http://A.NL:8080/x", "http://u@a.nl./y", "http://a.nl?q=1", "http://www.a.nl/", "dns:a.nl"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r.h for r in df.select(web.normalized_host_of("u").alias("h")).collect()]
+    assert got == ["a.nl", "a.nl", "a.nl", "www.a.nl", None]
+    rows = [page(i, u, "<p/>") for i, u in enumerate(urls[:4])]
+    dim = spark.createDataFrame([("nl", "Netherlands")], "tld string, country string")
+    as_written = crawl.framework_adoption(records(spark, rows), dim, min_sites=1).collect()
+    normalized = crawl.framework_adoption(records(spark, rows), dim, min_sites=1, normalize=True).collect()
+    assert [(r.tld, r.sites) for r in as_written] == [("nl", 2)]  # 'A.NL:8080' and 'a.nl?q=1' are not 'nl'
+    assert [(r.tld, r.sites) for r in normalized] == [("nl", 2)]  # a.nl and www.a.nl
