@@ -18,6 +18,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Lengths are rounded up to multiples of a 256th of a sequence when patterns are planned.
 CLASSES = 256
+# The linear program ends this close, in proportion, to the fewest sequences.
+TOLERANCE = 5e-4
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
@@ -72,7 +74,7 @@ def plan_patterns(demand: np.ndarray, max_turns: int = 20_000) -> list[tuple[np.
             value[sizes] = inverse.sum(0)
             gain, pattern = best_pattern(np.maximum(value, 0))
             pattern[value <= 0] = 0
-            if gain <= 1 + 1e-7:
+            if gain <= 1 + TOLERANCE:  # the optimum is at least the current number over the gain
                 break
             column = inverse @ pattern[sizes]
             ratio = np.where(column > 1e-9, amount / np.where(column > 1e-9, column, 1), np.inf)
