@@ -138,8 +138,9 @@ def _send_segments(docs: pa.Table, replies: pa.Table, size: int, shards: int) ->
     )
 
 
-def earliest_documents(parts: list[bytes], docs: np.ndarray, size: int) -> list[np.ndarray]:
-    """For each passage of ``size`` bytes in each part, the smallest document of a part that holds it.
+def earliest_documents(parts: list[bytes], docs: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The smallest document of a part that holds each passage of ``size`` bytes, as runs of passages
+    for which it is the same: the part, the first passage in it, the end, and the document.
 
     The parts are sorted in one suffix array, where equal passages are neighbours with
     ``size`` bytes in common.
@@ -161,12 +162,16 @@ def earliest_documents(parts: list[bytes], docs: np.ndarray, size: int) -> list[
     first = np.flatnonzero(common[order] < size)
     earliest = np.zeros(len(data), np.int64)
     earliest[order] = np.repeat(np.minimum.reduceat(owner[order], first), np.diff(np.append(first, len(order))))
-    return np.split(earliest[places], np.cumsum(counts)[:-1])
+    earliest = earliest[places]
+    part, begin = np.repeat(np.arange(len(parts)), counts), np.cumsum(counts) - counts
+    new = np.flatnonzero((np.diff(earliest, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    end = np.append(new[1:], len(part))
+    return part[new], new - begin[part[new]], end - begin[part[new]], earliest[new]
 
 
 def _sort_shard(table: pa.Table, size: int) -> tuple:
-    """The distinct segments of a shard, each with runs of passages (first, last, earliest document), and
-    for every segment sent: its distinct one, the number of its block, and what was sent with it."""
+    """The runs of each distinct segment of a shard (their number, first passages, ends, earliest documents),
+    and for every segment sent: its distinct one, the number of its block, and what was sent with it."""
     read = lambda c, kind: [np.frombuffer(x, kind) for x in table.column(c).to_pylist()]
     docs, several, counts, hashes, keys = (read(c, k) for c, k in (("docs", "<i8"), ("several", bool), ("counts", "<u4"), ("hashes", "<u8"), ("keys", "<u8")))
     sizes = [len(d) for d in docs]
@@ -192,21 +197,21 @@ def _sort_shard(table: pa.Table, size: int) -> tuple:
     begins = np.flatnonzero(np.diff(own_key[by_key], prepend=own_key[by_key[0]] + np.uint64(1)))
     groups = total[begins] // SORTED_BYTES
     cuts = begins[np.flatnonzero(np.diff(groups, prepend=-1))]  # equal keys stay together
-    found: list = [None] * len(parts)
+    found = []
     for own in np.split(by_key, cuts[1:]):
-        for k, earliest in zip(own.tolist(), earliest_documents([parts[k] for k in own], least[own], size)):
-            turn = np.flatnonzero(np.diff(earliest)) + 1
-            found[k] = np.append(0, turn), np.append(turn, len(earliest)), earliest[np.append(0, turn)]
-    return found, part, source, docs, several, hashes
+        of, *runs = earliest_documents([parts[k] for k in own.tolist()], least[own], size)
+        found.append((own[of], *runs))
+    of, first, last, earliest = map(np.concatenate, zip(*found))
+    order = np.argsort(of, kind="stable")
+    runs = np.bincount(of, minlength=len(parts)), first[order], last[order], earliest[order]
+    return runs, part, source, docs, several, hashes
 
 
 def _answer(table: pa.Table, size: int) -> pa.Table:
     """For each block, runs of passages with the smallest document that holds them, where that matters."""
     blocks = table.column("block").to_pylist()
     rows: dict[str, list] = {n.split()[0]: [] for n in EARLIEST.split(", ")}
-    found, part, source, docs, several, hashes = _sort_shard(table, size)
-    runs = np.array([len(f[0]) for f in found])
-    first, last, earliest = (np.concatenate([f[k] for f in found]) for k in range(3))
+    (runs, first, last, earliest), part, source, docs, several, hashes = _sort_shard(table, size)
     begin = np.cumsum(runs) - runs
     own = runs[part]
     at = np.arange(own.sum()) + np.repeat(begin[part] - np.cumsum(own) + own, own)

@@ -20,7 +20,7 @@ def smaller_types(text: np.ndarray) -> np.ndarray:
 
 def _scatter(out: np.ndarray, edge: np.ndarray, values: np.ndarray, symbols: np.ndarray, step: int) -> None:
     """Append each value to its symbol's bucket, in order: upwards from ``edge`` or downwards."""
-    order = np.argsort(symbols, kind="stable")
+    order = np.argsort(symbols, kind="stable")  # linear for symbols of up to 16 bits
     counts = np.bincount(symbols, minlength=len(edge))
     within = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
     out[np.repeat(edge, counts) + step * within] = values[order]
@@ -32,41 +32,63 @@ def induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarr
     sizes = np.bincount(text)
     head = np.cumsum(sizes) - sizes
     low, high = head.copy(), head + sizes - 1
+    # The symbol before each suffix, doubled, plus 1 if the suffix from there is a smaller one.
+    prior = np.zeros(len(text), np.uint16 if len(sizes) < 1 << 15 else np.int64)
+    prior[1:] = text[:-1].astype(prior.dtype) * 2 + smaller[:-1]
     out = np.zeros(len(text), np.int64)
     placed = np.split(seeds[np.argsort(text[seeds], kind="stable")], np.cumsum(np.bincount(text[seeds], minlength=len(sizes)))[:-1])
-    symbols = np.flatnonzero(sizes)
+    symbols = np.flatnonzero(sizes).tolist()
     for c in symbols:  # larger suffixes, from the smallest bucket up
         done, first = [], head[c]
         while first < low[c]:
             turn = out[first : low[c]]
             first = low[c]
             done.append(turn)
-            before = turn[turn > 0] - 1
-            own = before[(text[before] == c) & ~smaller[before]]
+            own = turn[prior[turn] == 2 * c] - 1
             out[first : first + len(own)] = own
             low[c] += len(own)
-        before = np.concatenate([*done, placed[c]])
-        before = before[before > 0] - 1
-        before = before[~smaller[before] & (text[before] > c)]
-        _scatter(out, low, before, text[before], 1)
+        turn = np.concatenate([*done, placed[c]])
+        codes = prior[turn]
+        next_ = (codes > 2 * c + 1) & (codes & 1 == 0)
+        _scatter(out, low, turn[next_] - 1, codes[next_] >> 1, 1)
     for c in symbols[::-1]:  # smaller suffixes, from the largest bucket down
         done, last = [], head[c] + sizes[c] - 1
         while last > high[c]:
             turn = out[high[c] + 1 : last + 1][::-1]
             last = high[c]
             done.append(turn)
-            before = turn[turn > 0] - 1
-            own = before[(text[before] == c) & smaller[before]]
+            own = turn[prior[turn] == 2 * c + 1] - 1
             high[c] -= len(own)
             out[high[c] + 1 : last + 1] = own[::-1]
-        before = np.concatenate([*done, out[head[c] : low[c]][::-1]])
-        before = before[before > 0] - 1
-        before = before[smaller[before] & (text[before] < c)]
-        _scatter(out, high, before, text[before], -1)
+        turn = np.concatenate([*done, out[head[c] : low[c]][::-1]])
+        codes = prior[turn]
+        next_ = (codes < 2 * c) & (codes & 1 == 1)
+        _scatter(out, high, turn[next_] - 1, codes[next_] >> 1, -1)
     out[0] = len(text) - 1
     return out
 
 
+def _rank_runs(rank: np.ndarray, depth: int | None) -> np.ndarray:
+    """Ranks of all suffixes of a text of names. ``rank`` holds the rank of each name, which is how many
+    places have smaller ones. Runs of names double in length until all differ or, as a name
+    stands for two symbols or more, ``depth`` symbols are covered."""
+    run, ties = 1, np.flatnonzero(np.bincount(rank, minlength=len(rank))[rank] > 1)
+    while len(ties) and (depth is None or 2 * run < depth):
+        later = np.where(ties + run < len(rank), rank[np.minimum(ties + run, len(rank) - 1)] + 1, 0)
+        keys = rank[ties] * (len(rank) + 1) + later
+        order = np.argsort(keys)
+        ties, keys = ties[order], keys[order]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        first = np.flatnonzero(new)
+        group = np.flatnonzero(np.diff(rank[ties], prepend=-1))
+        place = np.arange(len(ties)) - np.repeat(group, np.diff(np.append(group, len(ties))))
+        sizes = np.diff(np.append(first, len(ties)))
+        rank[ties] += np.repeat(place[first], sizes)
+        ties = ties[np.repeat(sizes > 1, sizes)]
+        run *= 2
+    return rank
+
+
 def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Starts of all suffixes of ``text`` (small integers above 0) in order.
 
@@ -75,7 +97,8 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
     whole array is induced from that. With ``depth``, suffixes that agree on so many symbols
     may come in any order among themselves.
     """
-    text = np.append(text, 0).astype(np.int64)
+    text = np.append(text, 0)
+    text = text.astype(np.min_scalar_type(int(text.max())))
     smaller = smaller_types(text)
     seeds = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if len(seeds) > 1:
@@ -86,14 +109,10 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         end = np.zeros(len(text), np.int64)
         end[seeds] = np.minimum(np.append(seeds[1:], len(text) - 1) + 1, len(text))
         names = span_hashes(text, order, end[order])
+        changed = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
         rank = np.zeros(len(text), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[1], names[1:] != names[:-1]]))
-        rank, run = rank[seeds], 1
-        while rank.max() < len(rank) and (depth is None or run < depth):  # a name spans two symbols or more
-            later = np.concatenate([rank[run:], np.zeros(min(run, len(rank)), np.int64)])[: len(rank)]
-            rank = np.unique(rank * (len(rank) + 1) + later, return_inverse=True)[1] + 1
-            run *= 2
-        seeds = seeds[np.argsort(rank, kind="stable")]
+        rank[order] = np.repeat(changed, np.diff(np.append(changed, len(order))))
+        seeds = seeds[np.argsort(_rank_runs(rank[seeds], depth), kind="stable")]
     return induce(text, smaller, seeds)[1:]
 
 
@@ -102,10 +121,11 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray, size: int) ->
     common with the start before it in ``order``, counted in steps of 8 bytes, or ``size`` if all.
     Every start has ``size`` bytes after it."""
     words = np.ndarray((max(0, len(data) - 7),), "<u8", np.ascontiguousarray(data), strides=(1,))
-    same, length = np.ones(max(0, len(order) - 1), bool), np.zeros(len(data), np.int64)
-    total = np.zeros(len(same), np.int64)
+    total, alike = np.zeros(max(0, len(order) - 1), np.int64), np.arange(max(0, len(order) - 1))
     for at in [*range(0, size - 7, 8), *([size - 8] if size % 8 else [])]:
-        same &= words[order[1:] + at] == words[order[:-1] + at]
-        total += 8 * same
-    length[order[1:]] = np.where(same, size, total)
+        alike = alike[words[order[alike + 1] + at] == words[order[alike] + at]]
+        total[alike] += 8
+    total[alike] = size
+    length = np.zeros(len(data), np.int64)
+    length[order[1:]] = total
     return length
