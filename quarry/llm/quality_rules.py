@@ -14,6 +14,8 @@ from quarry.session import bounded_broadcast, table_path
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 BUCKETS = 1 << 14
+# Each bucket is given so many n-grams of average kind, so that rare ones say little.
+PRIOR = 50
 # Mean log ratio per n-gram below which a document counts as unlike trusted text.
 THRESHOLD = -0.05
 SPACE = r"[\x20\x09-\x0D]+"
@@ -76,17 +78,16 @@ def ngram_ratios(docs: DataFrame) -> list[float]:
     """For each hash bucket of one- and two-word n-grams, the log of its share in trusted documents
     over its share in all. ``docs`` has text and trusted (boolean; null: false).
 
-    Counts come from all of ``docs``, one added to each; only the buckets reach the driver.
+    Counts come from all of ``docs``; only the buckets reach the driver.
     """
     grams = _ngrams(docs.withColumn("words", words_of(F.col("text"))).select("trusted", "words"), F.col("words"))
     grams = grams.select("trusted", F.explode(F.array("one", "two")).alias("bucket")).where("bucket is not null")
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("trusted").alias("t")).collect()
-    raw, trusted = [1] * BUCKETS, [1] * BUCKETS
+    share = (sum(r.t for r in counts) or 1) / (sum(r.n for r in counts) or 1)
+    ratios = [0.0] * BUCKETS
     for r in counts:
-        raw[r.bucket] += r.n
-        trusted[r.bucket] += r.t
-    shift = log(sum(raw) / sum(trusted))
-    return [log(t / n) + shift for t, n in zip(trusted, raw)]
+        ratios[r.bucket] = log((r.t + PRIOR * share) / (r.n + PRIOR) / share)
+    return ratios
 
 
 def with_ratio(docs: DataFrame, ratios: list[float]) -> DataFrame:
