@@ -19,34 +19,32 @@ def _artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "artworks")
 
 
+def _write_split(parsed: DataFrame, flag: str, out_dir: str, clean: list, raw: list[str]) -> DataFrame:
+    """Write rows with ``flag`` to ``out_dir/clean`` and all others to ``out_dir/quarantine``; returns the
+    clean table. Either may be empty."""
+    good = F.coalesce(F.col(flag), F.lit(False))
+    parsed.where(~good).select(*raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    kept = parsed.where(good).select(*clean)
+    kept.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    return parsed.sparkSession.read.schema(kept.schema).parquet(f"{out_dir}/clean")
+
+
 def load_addresses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean address points to ``out_dir/clean``; rows without a location, with
     their raw values, to ``out_dir/quarantine``. Returns the clean table."""
-    out_dir = out_dir or fresh_dir(spark, "load_addresses")
-    parsed = geo.addresses_parsed(_addresses(spark, tables_dir))
-    parsed.write.mode("overwrite").partitionBy("located").parquet(f"{out_dir}/parsed")
-    (spark.read.parquet(f"{out_dir}/parsed/located=false")
-     .select("adres_id", "straat", "huisnummer", "postcode", "wijk_oms", "x_coord", "y_coord")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    (spark.read.parquet(f"{out_dir}/parsed/located=true")
-     .select("adres_id", "straat", F.col("wijk_oms").alias("quarter"), "x", "y")
-     .write.mode("overwrite").parquet(f"{out_dir}/clean"))
-    return spark.read.parquet(f"{out_dir}/clean")
+    return _write_split(
+        geo.addresses_parsed(_addresses(spark, tables_dir)), "located", out_dir or fresh_dir(spark, "load_addresses"),
+        ["adres_id", "straat", F.col("wijk_oms").alias("quarter"), "x", "y"],
+        ["adres_id", "straat", "huisnummer", "postcode", "wijk_oms", "x_coord", "y_coord"])
 
 
 def load_artworks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean artworks (year, degrees, RD metres) to ``out_dir/clean``; rows
     missing a year or location to ``out_dir/quarantine``. Returns the clean table."""
-    out_dir = out_dir or fresh_dir(spark, "load_artworks")
-    parsed = geo.artworks_parsed(_artworks(spark, tables_dir))
-    parsed.write.mode("overwrite").partitionBy("complete").parquet(f"{out_dir}/parsed")
-    (spark.read.parquet(f"{out_dir}/parsed/complete=false")
-     .select("kunstwerk_id", "naam", "kunstenaar", "latitude", "longitude", "bouwjaar", "materiaal")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    (spark.read.parquet(f"{out_dir}/parsed/complete=true")
-     .select("kunstwerk_id", "naam", "jaar", "lat", "lon", "x", "y")
-     .write.mode("overwrite").parquet(f"{out_dir}/clean"))
-    return spark.read.parquet(f"{out_dir}/clean")
+    return _write_split(
+        geo.artworks_parsed(_artworks(spark, tables_dir)), "complete", out_dir or fresh_dir(spark, "load_artworks"),
+        ["kunstwerk_id", "naam", "jaar", "lat", "lon", "x", "y"],
+        ["kunstwerk_id", "naam", "kunstenaar", "latitude", "longitude", "bouwjaar", "materiaal"])
 
 
 def parse_locale_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ class SiteTable:
         if not path_exists(self.spark, f"{self.root}/merged"):
             return []
         log = self.spark.read.parquet(f"{self.root}/merged")
-        return sorted(r["v"] for r in log.select("v").distinct().collect())
+        versions = sorted(r["v"] for r in log.select("v").distinct().collect())
+        return [v for v in versions if path_exists(self.spark, f"{self.root}/merged/v={v}/_SUCCESS")]
 
     def _base_of(self, committed: list[int]) -> int:
         """The newest committed version with a complete base, or 0."""
@@ -94,9 +95,10 @@ class SiteTable:
         return done[-1] if done else 0
 
     def merged_files(self) -> DataFrame:
-        if not self._committed():
+        committed = self._committed()
+        if not committed:
             return self.spark.createDataFrame([], "file string")
-        return self.spark.read.parquet(f"{self.root}/merged").select("file")
+        return self.spark.read.parquet(f"{self.root}/merged").where(F.col("v").isin(committed)).select("file")
 
     def table(self) -> DataFrame:
         """The host table as of the newest committed merge."""

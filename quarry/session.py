@@ -5,6 +5,7 @@ package to executors, and plain paths for Python's own file functions."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
         root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:

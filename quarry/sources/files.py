@@ -15,14 +15,16 @@ def all_text(schema: T.StructType) -> T.StructType:
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, sep: str = ",") -> DataFrame:
-    """A CSV export with a header, read with a declared schema (all text by default)."""
-    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", False)
+    """A CSV export with a header, read with a declared schema (all text by default).
+
+    A quoted field may hold separators, and quotes written twice."""
+    reader = spark.read.option("header", header).option("sep", sep).option("escape", '"')
     return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """A CSV export with types inferred by an extra pass over the data (opt-in)."""
-    return spark.read.option("header", header).option("inferSchema", True).csv(path)
+    return spark.read.option("header", header).option("escape", '"').option("inferSchema", True).csv(path)
 
 
 def address_export(spark: SparkSession, path: str) -> DataFrame:

@@ -48,6 +48,7 @@ WARC_SCHEMA = T.StructType([
 WARC_HEADER_MAX_BYTES = 8_192
 HTTP_HEADER_MAX_BYTES = 32_768
 _URI_BAD = re.compile(URI_BAD_CHAR)
+_RECORD_START = re.compile(rb"WARC/\d+\.\d+\s*$")
 BATCH_ROWS = 512
 
 
@@ -115,10 +116,18 @@ def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
 
 def iter_records(stream, file: str, include_payload: bool = True,
                  limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES)):
-    """Yield one row per record of a decompressed WARC byte stream."""
-    offset = 0
+    """Yield one row per record of a decompressed WARC byte stream.
+
+    A record without a usable ``Content-Length`` is returned empty and flagged, and
+    reading goes on at the next line that starts a record.
+    """
+    offset, lost = 0, False
     while True:
         line = stream.readline()
+        if lost and line and not _RECORD_START.match(line):
+            offset += len(line)
+            continue
+        lost = False
         if not line:
             return
         if line in (b"\r\n", b"\n"):
@@ -141,9 +150,12 @@ def iter_records(stream, file: str, include_payload: bool = True,
             headers[name.strip().lower()] = value.strip()
         try:
             length = int(headers.get("content-length", ""))
+            if length < 0:
+                raise ValueError(length)
         except ValueError:
             yield record_row(file, start, headers, b"", header_bytes, include_payload, "content_length", limits)
-            return
+            lost = True
+            continue
         block = stream.read(length)
         offset += len(block)
         if len(block) < length:

@@ -308,10 +308,10 @@ def test_head_cut_on_bytes_equals_cut_on_text(spark):
 
 
 def test_normalized_hosts_merge_spellings(spark):
-    urls = ["http://A.NL:8080/x", "http://u@a.nl./y", "http://a.nl?q=1", "http://www.a.nl/", "dns:a.nl"]
+    urls = ["http://A.NL:8080/x", "http://u@a.nl./y", "http://a.nl?q=1", "http://www.a.nl/", "http://a.nl?mail=x@b.com", "dns:a.nl"]
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     got = [r.h for r in df.select(web.normalized_host_of("u").alias("h")).collect()]
-    assert got == ["a.nl", "a.nl", "a.nl", "www.a.nl", None]
+    assert got == ["a.nl", "a.nl", "a.nl", "www.a.nl", "a.nl", None]
     rows = [page(i, u, "<p/>") for i, u in enumerate(urls[:4])]
     dim = spark.createDataFrame([("nl", "Netherlands")], "tld string, country string")
     as_written = crawl.framework_adoption(records(spark, rows), dim, min_sites=1).collect()

@@ -184,3 +184,12 @@ def test_band_join_skips_points_without_a_finite_position(spark):
     right = spark.createDataFrame([(10, 1.0, 1.0), (11, float("inf"), 0.0), (12, 5.0, float("-inf"))],
                                   "rid long, x double, y double")
     assert [(r.id, r.rid) for r in geo.band_join(left, right, 10.0).collect()] == [(1, 10)]
+
+
+@pytest.mark.parametrize("keep", ["x_coord = '185123,4'", "x_coord = '0'", "false"])
+def test_loaders_take_exports_of_only_good_only_bad_and_no_rows(spark, tmp_path, keep):
+    rows = [(1, "A", "1", "1", "Oost", "185123,4", "428000,1"), (2, "B", "2", "2", "Oost", "0", "0")]
+    columns = "adres_id long, straat string, huisnummer string, postcode string, wijk_oms string, x_coord string, y_coord string"
+    spark.createDataFrame(rows, columns).where(keep).write.parquet(str(tmp_path / "addresses.parquet"))
+    clean = geo_jobs.load_addresses(spark, str(tmp_path), str(tmp_path / "out"))
+    assert clean.count() == (1 if "185123" in keep else 0)

@@ -42,3 +42,12 @@ def test_compaction_keeps_the_table(spark, odd, tmp_path):
     assert rows_of(with_use(table.table()).select(*cols).collect()) == expect
     table.compact()
     assert rows_of(with_use(table.table()).select(*cols).collect()) == expect
+
+
+def test_a_half_written_file_list_is_not_a_merge(spark, tmp_path):
+    """A merge that stopped before its success marker is done again."""
+    table = SiteTable(spark, str(tmp_path))
+    spark.createDataFrame([("a.warc", 1)], "file string, v int").coalesce(1).write.parquet(str(tmp_path / "merged" / "v=1"))
+    assert table.version() == 1 and table.merged_files().count() == 1
+    (tmp_path / "merged" / "v=1" / "_SUCCESS").unlink()
+    assert table.version() == 0 and table.merged_files().count() == 0

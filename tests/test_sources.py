@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import io
+
+import pytest
 
 from quarry.plans import text as text_jobs
 from quarry.sources import files, warc
@@ -136,3 +139,19 @@ def test_warc_header_limits_are_options(spark, tmp_path):
     assert warc.warc_scan(spark, path).collect()[0].error is None
     assert warc.warc_scan(spark, path, http_header_max_bytes=64).collect()[0].error == "http_header_size"
     assert warc.warc_scan(spark, path, warc_header_max_bytes=64).collect()[0].error == "warc_header_size"
+
+
+@pytest.mark.parametrize("length", ["", "Content-Length: many\r\n", "Content-Length: -1\r\n"])
+def test_records_after_a_bad_length_are_returned(length):
+    """The damaged record is made up for the test."""
+    whole = "WARC/1.0\r\nWARC-Type: metadata\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    broken = f"WARC/1.0\r\nWARC-Type: metadata\r\n{length}\r\nsome text\r\n\r\n"
+    rows = list(warc.iter_records(io.BytesIO((whole + broken + whole + whole).encode()), "f"))
+    assert [r[-1] for r in rows] == [None, "content_length", None, None]
+    assert rows[2][1] == len(whole + broken)
+
+
+def test_csv_keeps_commas_and_doubled_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,title,year\n1,"Beeld ""De, Vrouw""",1973\n2,plain,1980\n')
+    for rows in (files.csv_scan(spark, str(tmp_path)), files.csv_scan_inferred(spark, str(tmp_path))):
+        assert [(r.title, str(r.year)) for r in rows.orderBy("id").collect()] == [('Beeld "De, Vrouw"', "1973"), ("plain", "1980")]
