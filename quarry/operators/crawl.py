@@ -284,10 +284,10 @@ def report_lines(ranked: DataFrame) -> DataFrame:
 def warc_record_summary(records: DataFrame) -> DataFrame:
     """``url, length, mime`` per record; length and mime NULL without an HTTP message."""
     has_http = F.col("http_header").isNotNull()
-    return (distinct_records(records, "url", "http_header", "payload_length", "content_type")
-            .select(*KEY, "url",
-                    F.when(has_http, F.col("payload_length")).alias("length"),
-                    F.when(has_http, web.mime_of("content_type")).alias("mime")))
+    return (records.select(*KEY, "url",
+                           F.when(has_http, F.col("payload_length")).alias("length"),
+                           F.when(has_http, web.mime_of("content_type")).alias("mime"))
+            .dropDuplicates(KEY))
 
 
 def record_type_profile(records: DataFrame) -> DataFrame:
@@ -297,13 +297,21 @@ def record_type_profile(records: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("records"), F.sum("payload_length").alias("payload_bytes")))
 
 
+def block_digest_of(records: DataFrame) -> F.Column:
+    """Digest of each record's block: the one an archive reader took from the raw
+    bytes (``block_sha1``), or else that of the HTTP header and the payload."""
+    if "block_sha1" in records.columns:
+        return F.col("block_sha1")
+    return web.sha1_base32(web.block_bytes("http_header", "payload"))
+
+
 def digest_flags(records: DataFrame) -> DataFrame:
     """Per record: whether declared block and payload digests disagree with the bytes.
 
     Hashing happens map-side on each row; only the key and three flags are
     shuffled to drop copies.
     """
-    block = web.sha1_base32(web.block_bytes("http_header", "payload"))
+    block = block_digest_of(records)
     payload = web.sha1_base32("payload")
     return (records.select(
         *KEY,
@@ -338,7 +346,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     ``error`` is, in order: 'block_digest', 'payload_digest',
     'http_header_size', 'uri', else NULL.
     """
-    block = web.sha1_base32(web.block_bytes("http_header", "payload"))
+    block = block_digest_of(records)
     payload = web.sha1_base32("payload")
     error = (F.when(F.col("block_digest").isNotNull() & (F.col("block_digest") != block), "block_digest")
              .when(F.col("payload_digest").isNotNull() & (F.col("payload_digest") != payload),

@@ -11,7 +11,11 @@ stream.
 
 The output has the columns of the crawl record table plus ``error``: NULL
 for a well-formed record, else the first broken reader limit
-('warc_header_size', 'http_header_size', 'uri') or 'truncated'.
+('warc_header_size', 'http_header_size', 'uri'), 'content_length' or
+'truncated'; and ``block_sha1``, the digest of the record's block as it is in
+the archive, to compare with the declared ``block_digest``. (The block can't be
+rebuilt from ``http_header`` and ``payload``: the blank line between them is
+left out, and header bytes that aren't UTF-8 are replaced.)
 
 SequenceFiles holding one record per ``Text`` value are read with
 :func:`read_sequencefiles`; Hadoop splits them at sync marks, so each record
@@ -20,13 +24,16 @@ is read once even when a file spans several splits.
 
 from __future__ import annotations
 
+import base64
 import glob as _glob
 import gzip
+import hashlib
 import io
 import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -41,7 +48,7 @@ WARC_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()), T.StructField("payload_length", T.LongType()),
     T.StructField("http_header", T.StringType()), T.StructField("payload", T.BinaryType()),
     T.StructField("block_digest", T.StringType()), T.StructField("payload_digest", T.StringType()),
-    T.StructField("error", T.StringType()),
+    T.StructField("block_sha1", T.StringType()), T.StructField("error", T.StringType()),
 ])
 
 # Reader limits: WARC header and HTTP header sizes in bytes.
@@ -49,7 +56,8 @@ WARC_HEADER_MAX_BYTES = 8_192
 HTTP_HEADER_MAX_BYTES = 32_768
 _URI_BAD = re.compile(URI_BAD_CHAR)
 _RECORD_START = re.compile(rb"WARC/\d+\.\d+\s*$")
-BATCH_ROWS = 512
+# Arrow batches end at whichever comes first.
+BATCH_ROWS, BATCH_BYTES = 512, 32 << 20
 
 
 def _parse_date(text: str | None) -> datetime | None:
@@ -111,7 +119,8 @@ def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
     return (file, offset, headers.get("warc-type"), headers.get("warc-record-id"), url,
             _parse_date(headers.get("warc-date")), headers.get("warc-ip-address"), content_type,
             status, len(payload), http_header, payload if include_payload else None,
-            headers.get("warc-block-digest"), headers.get("warc-payload-digest"), error)
+            headers.get("warc-block-digest"), headers.get("warc-payload-digest"),
+            "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode(), error)
 
 
 def iter_records(stream, file: str, include_payload: bool = True,
@@ -266,7 +275,10 @@ class WarcReader(DataSourceReader):
                        int(options.get("http_header_max_bytes", HTTP_HEADER_MAX_BYTES)))
 
     def partitions(self):
-        return [_FilePartition(p) for p in expand(self.pattern)]
+        files = expand(self.pattern)
+        if not files:
+            raise FileNotFoundError(f"no archive file matches {self.pattern!r}")
+        return [_FilePartition(p) for p in files]
 
     def read(self, partition):
         import pyarrow as pa
@@ -276,7 +288,8 @@ class WarcReader(DataSourceReader):
             ("record_id", pa.string()), ("url", pa.string()), ("warc_date", pa.timestamp("us", tz="UTC")),
             ("ip_address", pa.string()), ("content_type", pa.string()), ("http_status", pa.int32()),
             ("payload_length", pa.int64()), ("http_header", pa.string()), ("payload", pa.binary()),
-            ("block_digest", pa.string()), ("payload_digest", pa.string()), ("error", pa.string()),
+            ("block_digest", pa.string()), ("payload_digest", pa.string()), ("block_sha1", pa.string()),
+            ("error", pa.string()),
         ])
 
         def batch(rows: list[tuple]):
@@ -286,12 +299,14 @@ class WarcReader(DataSourceReader):
                 schema=arrow_schema)
 
         rows: list[tuple] = []
+        size = 0
         with open_archive(partition.path) as stream:
             for row in iter_records(stream, partition.path, self.include_payload, self.limits):
                 rows.append(row)
-                if len(rows) >= BATCH_ROWS:
+                size += row[9]  # payload_length
+                if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
                     yield batch(rows)
-                    rows = []
+                    rows, size = [], 0
         if rows:
             yield batch(rows)
 
@@ -335,23 +350,19 @@ def read_sequencefiles(spark: SparkSession, path: str, min_splits: int | None =
 
     Key and value classes are read from the file header (``LongWritable`` or
     ``IntWritable`` keys; ``Text`` or ``BytesWritable`` values); the key is
-    the record's offset. A ``Text`` value arrives as a Python string, so
-    payload bytes that were not valid UTF-8 are already replaced and such
-    records are flagged 'content_length'; ``BytesWritable`` values keep every
-    byte.
+    the record's offset and ``file`` the SequenceFile that holds it. A ``Text``
+    value arrives as a Python string, so payload bytes that were not valid
+    UTF-8 are already replaced and such records are flagged 'content_length';
+    ``BytesWritable`` values keep every byte.
     """
     from quarry.session import ship_package
     ship_package(spark)
     sc = spark.sparkContext
     pairs = sc.sequenceFile(path, minSplits=min_splits or sc.defaultMinPartitions)
-    raw = spark.createDataFrame(pairs.map(lambda kv: (int(kv[0]), kv[1] if isinstance(kv[1], (bytes, bytearray))
-                                                      else kv[1].encode("utf-8"))),
-                                "key long, value binary")
 
-    def parse(batches):
-        import pandas as pd
-        for pdf in batches:
-            out = [parse_single(bytes(value), path, int(key)) for key, value in zip(pdf["key"], pdf["value"])]
-            yield pd.DataFrame(out, columns=WARC_SCHEMA.names)
+    def parse(pair):
+        key, value = pair
+        return parse_single(value.encode("utf-8") if isinstance(value, str) else bytes(value), "", int(key))
 
-    return raw.mapInPandas(parse, WARC_SCHEMA)
+    records = spark.createDataFrame(pairs.map(parse), WARC_SCHEMA, verifySchema=False)
+    return records.withColumn("file", F.input_file_name()).select(WARC_SCHEMA.names)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import io
 
 import pytest
 
+from quarry.operators import crawl
 from quarry.plans import text as text_jobs
 from quarry.sources import files, warc
 from quarry.sources.sinks import write_ordered_lines
@@ -155,3 +158,38 @@ def test_csv_keeps_commas_and_doubled_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,title,year\n1,"Beeld ""De, Vrouw""",1973\n2,plain,1980\n')
     for rows in (files.csv_scan(spark, str(tmp_path)), files.csv_scan_inferred(spark, str(tmp_path))):
         assert [(r.title, str(r.year)) for r in rows.orderBy("id").collect()] == [('Beeld "De, Vrouw"', "1973"), ("plain", "1980")]
+
+
+def test_sequencefiles_with_equal_offsets_keep_all_records(spark, tmp_path):
+    for name in ("one", "two"):
+        value = record("response", b"<p/>", url=f"http://{name}.nl/", http=HTML_HTTP).decode()
+        spark.sparkContext.parallelize([(0, value)], 1).saveAsSequenceFile(str(tmp_path / name))
+    df = warc.read_sequencefiles(spark, f"{tmp_path}/*")
+    assert {r.host for r in crawl.with_host(df).collect()} == {"one.nl", "two.nl"}
+    assert {r.file.split("/")[-2] for r in df.collect()} == {"one", "two"}
+
+
+def test_digests_are_checked_on_the_raw_block(spark, tmp_path):
+    """One record declares the digest of its block, header byte outside UTF-8 included, and one a wrong digest."""
+    http = HTML_HTTP + b"X-Town: caf\xe9\r\n"
+
+    def digest(data):
+        return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+    good = f"WARC-Block-Digest: {digest(http + b'\r\n<p/>')}\r\nWARC-Payload-Digest: {digest(b'<p/>')}\r\n"
+    bad = f"WARC-Block-Digest: {digest(b'other')}\r\n"
+    (tmp_path / "d.warc").write_bytes(b"".join(record("response", b"<p/>", http=http, extra=e) for e in (good, bad)))
+    row = crawl.warc_digest_audit(warc.warc_scan(spark, str(tmp_path / "d.warc"))).collect()[0]
+    assert (row.records, row.block_mismatch, row.payload_mismatch, row.undeclared) == (2, 1, 0, 0)
+
+
+def test_large_records_end_a_batch(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 100)
+    (tmp_path / "b.warc").write_bytes(record("metadata", b"x" * 60) * 5)
+    reader = warc.WarcReader({"path": str(tmp_path / "b.warc")})
+    assert [b.num_rows for b in reader.read(reader.partitions()[0])] == [2, 2, 1]
+
+
+def test_pattern_without_files_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="no archive file matches"):
+        warc.warc_scan(spark, str(tmp_path / "*.warc")).collect()
