@@ -31,7 +31,7 @@ from quarry.functions import web
 from quarry.operators import crawl
 from quarry.session import bounded_broadcast, fresh_dir, shared_dir
 from quarry.sources.tables import read_table
-from quarry.streaming.upsert import path_exists
+from quarry.streaming.batch_table import path_exists
 
 HOST_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("tld", T.StringType()),
