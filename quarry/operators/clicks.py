@@ -94,6 +94,12 @@ def item_factors(model: ALSModel, name: str, cast: str = "bigint") -> DataFrame:
     return model.itemFactors.select(F.col("id").cast(cast).alias(name), "features")
 
 
+def applications(clicks: DataFrame) -> DataFrame:
+    """Distinct ``candidate_number, vacancy_number`` with a started or finished application."""
+    return (recode_actions(clicks).where(F.col("ecom_action").isin(4, 6))
+            .select("candidate_number", "vacancy_number").distinct())
+
+
 def recommend_vacancies(model: ALSModel, validation: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` vacancies per validation candidate, marked against validation applications.
 
@@ -110,30 +116,48 @@ def recommend_vacancies(model: ALSModel, validation: DataFrame, k: int = 10) ->
                     (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("r.vacancy_number").cast("bigint").alias("vacancy_number"),
                     F.col("r.rating").alias("score")))
-    applied = (recode_actions(validation).where(F.col("ecom_action").isin(4, 6))
-               .select("candidate_number", "vacancy_number").distinct()
-               .withColumn("applied", F.lit(True)))
+    applied = applications(validation).withColumn("applied", F.lit(True))
     return (recs.join(applied, ["candidate_number", "vacancy_number"], "left")
             .select("candidate_number", "rank", "vacancy_number", "score",
                     F.coalesce("applied", F.lit(False)).alias("applied")))
 
 
-def recommendation_quality(recs: DataFrame) -> DataFrame:
-    """Held-out quality of top-k recommendations, one row.
+def _candidate_hits(recs: DataFrame, validation: DataFrame) -> DataFrame:
+    """Per candidate who applied: recommended vacancies applied to (``hits``) and the rank of
+    the ``first``; both NULL without recommendations."""
+    per_user = recs.groupBy("candidate_number").agg(
+        F.count_if("applied").alias("hits"), F.min(F.when(F.col("applied"), F.col("rank"))).alias("first"))
+    return applications(validation).select("candidate_number").distinct().join(per_user, "candidate_number", "left")
+
+
+def _quality(k: int) -> list[F.Column]:
+    scored = F.col("hits").isNotNull()
+    return [F.count("*").alias("candidates"), F.count("hits").alias("scored"),
+            F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate"),
+            F.avg(F.when(scored, F.coalesce(F.lit(1.0) / F.col("first"), F.lit(0.0)))).alias("mrr"),
+            F.avg(F.col("hits") / k).alias("precision")]
+
 
-    ``recs`` is the output of :func:`recommend_vacancies`. Over all
-    recommended candidates it reports ``candidates``, ``hit_rate`` (share
-    with an application among their top k), ``mrr`` (mean of 1 / rank of the
-    first applied recommendation, 0 when none) and ``precision`` (share of
-    recommended slots that were applied to). Per-candidate rows are reduced
-    with partial aggregates, so nothing is collected.
+def recommendation_quality(recs: DataFrame, validation: DataFrame, k: int = 10) -> DataFrame:
+    """Held-out quality of the top ``k`` of :func:`recommend_vacancies`, one row.
+
+    ``candidates`` applied in the validation week, and ``scored`` of them have
+    recommendations: the model knows only those who acted in training. Over the
+    scored ones: ``hit_rate`` (share with an application among their top
+    ``k``), ``mrr`` (mean of 1 / rank of the first such vacancy, 0 without one)
+    and ``precision`` (mean share of the ``k`` that they applied to).
     """
-    per_user = recs.groupBy("candidate_number").agg(
-        F.max(F.col("applied").cast("int")).alias("hit"),
-        F.min(F.when(F.col("applied"), F.col("rank"))).alias("first"),
-        F.count_if("applied").alias("applied"), F.count("*").alias("slots"))
-    return per_user.agg(
-        F.count("*").alias("candidates"),
-        F.avg("hit").alias("hit_rate"),
-        F.avg(F.coalesce(1.0 / F.col("first"), F.lit(0.0))).alias("mrr"),
-        (F.sum("applied") / F.sum("slots")).alias("precision"))
+    return _candidate_hits(recs, validation).agg(*_quality(k))
+
+
+def main_functions(train: DataFrame) -> DataFrame:
+    """The job function each candidate acted on most: the largest sum of recoded actions, ties by name."""
+    sums = (recode_actions(train).dropna(subset=["function_name", "ecom_action"])
+            .groupBy("candidate_number", "function_name").agg((-F.sum("ecom_action")).alias("rest")))
+    return sums.groupBy("candidate_number").agg(F.min(F.struct("rest", "function_name"))["function_name"].alias("function_name"))
+
+
+def recommendation_quality_by_group(recs: DataFrame, train: DataFrame, validation: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`recommendation_quality` per main job function of the candidates (NULL: none known)."""
+    return (_candidate_hits(recs, validation).join(main_functions(train), "candidate_number", "left")
+            .groupBy("function_name").agg(*_quality(k)))

@@ -80,7 +80,20 @@ def recommend_vacancies(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return ops.recommend_vacancies(model, _val(spark, tables_dir), k)
 
 
+def _recommend_to_applicants(train: DataFrame, val: DataFrame, k: int) -> DataFrame:
+    """Recommendations for the candidates who applied; others can't be scored."""
+    applicants = ops.applications(val).select("candidate_number").distinct()
+    return ops.recommend_vacancies(ops.als_vacancies(train), val.join(applicants, "candidate_number", "left_semi"), k)
+
+
 def recommendation_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Hit rate, mean reciprocal rank and precision of the top ``k`` vacancies
     recommended from training clicks, scored on validation applications."""
-    return ops.recommendation_quality(recommend_vacancies(spark, tables_dir, k))
+    train, val = _train(spark, tables_dir), _val(spark, tables_dir)
+    return ops.recommendation_quality(_recommend_to_applicants(train, val, k), val, k)
+
+
+def recommendation_quality_by_group(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The same scores per group of candidates with the same main job function."""
+    train, val = _train(spark, tables_dir), _val(spark, tables_dir)
+    return ops.recommendation_quality_by_group(_recommend_to_applicants(train, val, k), train, val, k)

@@ -51,23 +51,29 @@ def test_als_recovers_planted_groups(spark):
 def test_recommendations_marked_against_applications(spark):
     rows = [(c, 1000 + v, "f", 6) for c in range(10) for v in range(5) if (c + v) % 2]
     model = ops.als_vacancies(clicks(spark, rows))
-    val = clicks(spark, [(1, 1001, "f", 3), (2, 1003, "f", 1)])
-    recs = ops.recommend_vacancies(model, val, k=3).collect()
+    val = clicks(spark, [(1, 1002, "f", 3), (2, 1003, "f", 1)])
+    recs = ops.recommend_vacancies(model, val, k=5).collect()  # every vacancy is recommended
     assert {r.candidate_number for r in recs} == {1, 2}
-    assert all(1 <= r.rank <= 3 for r in recs)
-    applied = {(r.candidate_number, r.vacancy_number) for r in recs if r.applied}
-    assert applied <= {(1, 1001)}
+    assert {r.rank for r in recs} <= {1, 2, 3, 4, 5}
+    assert {(r.candidate_number, r.vacancy_number) for r in recs if r.applied} == {(1, 1002)}
 
 
 def test_recommendation_quality_by_hand(spark):
     recs = spark.createDataFrame(
         [(1, 1, 10, 0.9, False), (1, 2, 11, 0.8, True), (2, 1, 12, 0.7, True), (2, 2, 13, 0.1, True),
-         (3, 1, 14, 0.5, False), (3, 2, 15, 0.4, False)],
+         (3, 1, 14, 0.5, False), (3, 2, 15, 0.4, False), (5, 1, 10, 0.5, False)],
         "candidate_number long, rank int, vacancy_number long, score float, applied boolean")
-    r = ops.recommendation_quality(recs).collect()[0]
-    assert r.candidates == 3
+    # Candidate 4 applied but is unknown to the model; 5 never applied and isn't scored.
+    val = clicks(spark, [(1, 11, "f", 3), (2, 12, "f", 6), (2, 13, "f", 6), (3, 99, "f", 6), (4, 10, "f", 6), (5, 10, "f", 1)])
+    r = ops.recommendation_quality(recs, val, k=2).collect()[0]
+    assert (r.candidates, r.scored) == (4, 3)
     assert abs(r.hit_rate - 2 / 3) < 1e-12 and abs(r.mrr - (0.5 + 1.0 + 0.0) / 3) < 1e-12
     assert abs(r.precision - 3 / 6) < 1e-12
+    # 1 acted as much on 'a' as on 'b'; 3 has only a click without a function name.
+    train = clicks(spark, [(1, 10, "b", 6), (1, 10, "a", 1), (1, 11, "a", 3), (2, 10, "b", 6), (3, 10, None, 1)])
+    groups = {g.function_name: g for g in ops.recommendation_quality_by_group(recs, train, val, k=2).collect()}
+    assert {f: (g.candidates, g.scored, g.hit_rate, g.mrr, g.precision) for f, g in groups.items()} == {
+        "a": (1, 1, 1.0, 0.5, 0.5), "b": (1, 1, 1.0, 1.0, 1.0), None: (2, 1, 0.0, 0.0, 0.0)}
 
 
 def test_als_functions_recovers_planted_groups(spark):
