@@ -15,6 +15,8 @@ from quarry.session import fresh_dir, ship_package
 
 # Text that one numpy pass works on; a longer document is a slice of its own.
 SLICE_BYTES = 4 << 20
+# The same for passes whose arrays take up to a hundred times the text.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -61,7 +63,7 @@ _POWERS: dict[str, np.ndarray] = {}
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if "up" not in _POWERS or len(_POWERS["up"]) < n:
-        size = max(n, SLICE_BYTES + (1 << 16))
+        size = max(n + n // 4, SMALL_SLICE_BYTES + (1 << 16))
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

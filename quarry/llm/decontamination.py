@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from quarry.llm.batches import joined, lowered, raw_texts, slices, span_hashes, stored, with_package, word_bounds
+from quarry.llm.batches import SMALL_SLICE_BYTES, joined, lowered, raw_texts, slices, span_hashes, stored, with_package, word_bounds
 from quarry.session import table_path
 
 WINDOW_WORDS = 10
@@ -87,7 +87,7 @@ class BenchmarkWindows:
 
 
 def _scan(batches, windows, keep):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         words = _Words(raw_texts(batch))
         hit, found = windows.value.hits(words)
         places = [hit_words.tolist() for hit_words in _places(words, hit)]
@@ -135,7 +135,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 
 
 def _cut(batches):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         texts, out = raw_texts(batch), []
         words = _Words(texts)
         for k, (text, hit) in enumerate(zip(texts, batch.column("hit_words").to_pylist())):

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import held_out, joined, lowered, mix, raw_texts, slices, with_package, word_bounds
+from quarry.llm.batches import SMALL_SLICE_BYTES, held_out, joined, lowered, mix, raw_texts, slices, with_package, word_bounds
 from quarry.session import table_path
 
 BUCKETS = 1 << 15
@@ -35,12 +35,15 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _counts(batches):
-    for batch in slices(batches):
+    total: dict[str, np.ndarray] = {}
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         langs, texts = np.array(batch.column("lang").to_pylist(), object), raw_texts(batch)
-        for lang in sorted(set(langs)):
+        for lang in set(langs):
             grams = np.bincount(_grams([texts[k] for k in np.flatnonzero(langs == lang)])[0], minlength=BUCKETS)
-            used = np.flatnonzero(grams)
-            yield pa.record_batch([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(grams[used])], ["lang", "bucket", "n"])
+            total[lang] = total.get(lang, 0) + grams
+    for lang, grams in total.items():
+        used = np.flatnonzero(grams)
+        yield pa.record_batch([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(grams[used])], ["lang", "bucket", "n"])
 
 
 def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -113,7 +116,7 @@ def infer(texts: list[bytes], table: np.ndarray) -> np.ndarray:
 
 
 def _infer(batches, model, names):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         share = infer(raw_texts(batch), model.value)
         top = share.argmax(1) if len(names) else np.zeros(len(share), int)
         known = share.sum(1) > 0

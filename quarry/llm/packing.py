@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import slices, stored, with_package
+from quarry.llm.batches import SMALL_SLICE_BYTES, slices, stored, with_package
 from quarry.llm.tokens import encoder, read_tokenizer
 from quarry.session import table_path
 
@@ -26,7 +26,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 
 def _pieces(batches, tokenizer, size, end_id):
     end = np.array([end_id], "<u4").tobytes()
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         rows = []
         for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode([t or "" for t in batch.column("text").to_pylist()])):
             ids += end

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import raw_texts, slices, stored, with_package
+from quarry.llm.batches import SMALL_SLICE_BYTES, raw_texts, slices, stored, with_package
 from quarry.llm.components import connected_components
 from quarry.session import table_path
 
@@ -41,7 +41,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def _fingerprints(batches, shingle):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         values = np.array([fingerprint(t, shingle) for t in raw_texts(batch)], np.uint64)
         yield pa.record_batch([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "bits"])
 
