@@ -48,8 +48,8 @@ def normalized_host_of(url: Column | str) -> Column:
     'http://U@A.NL.:8080?q=1' gives 'a.nl'. NULL where :func:`host_of` is NULL.
     """
     h = host_of(url)
-    h = F.regexp_replace(h, "[?#].*$", "")
-    h = F.regexp_replace(h, "^[^@]*@", "")
+    h = F.regexp_replace(h, "(?s)[?#].*$", "")
+    h = F.regexp_replace(h, "(?s)^.*@", "")
     h = F.regexp_replace(h, ":[0-9]*$", "")
     return F.lower(F.rtrim(h, F.lit(".")))
 

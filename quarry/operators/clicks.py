@@ -44,6 +44,24 @@ def action_histogram(clicks: DataFrame) -> DataFrame:
     return recode_actions(clicks).groupBy("ecom_action").agg(F.count("*").alias("n"))
 
 
+def action_weights(train: DataFrame) -> DataFrame:
+    """``ecom_action, pairs, finished, weight``: how often each action leads to a finished application.
+
+    ``pairs`` counts the candidate-vacancy pairs with the recoded action, and
+    ``finished`` those of them with a finished application at or after the
+    pair's first such action. One aggregate over the clicks finds both.
+    """
+    levels = (2, 4, 6)
+    when = {a: F.when(F.col("ecom_action") == a, F.col("clicked_at")) for a in levels}
+    per_pair = (recode_actions(train).where(F.col("ecom_action").isin(*levels))
+                .groupBy("candidate_number", "vacancy_number")
+                .agg(F.max(when[6]).alias("last"), *[F.min(when[a]).alias(f"first_{a}") for a in levels]))
+    firsts = F.explode(F.array(*[F.struct(F.lit(a).alias("ecom_action"), F.col(f"first_{a}").alias("first")) for a in levels]))
+    return (per_pair.select("last", firsts.alias("a")).where("a.first IS NOT NULL")
+            .groupBy("a.ecom_action").agg(F.count("*").alias("pairs"), F.count_if(F.col("last") >= F.col("a.first")).alias("finished"))
+            .withColumn("weight", F.col("finished") / F.col("pairs")))
+
+
 def fit_function_index(train: DataFrame) -> StringIndexerModel:
     """Function name to index, most frequent first, ties by name; fitted on train.
 

@@ -5,8 +5,8 @@ Every operator takes a record DataFrame with (a subset of) the columns of
 are keyed by ``(file, record_offset)``; an archive listed twice yields exact
 copies, so operators that return one row per record project the few columns
 they need first and then drop copies on the key (a shuffle of small rows,
-pre-aggregated map-side). Where rows carry page text, only the records that
-have copies are shuffled (:func:`drop_copies`). Operators that count
+pre-aggregated map-side). Where rows carry page text, none is shuffled
+(:func:`drop_copies`). Operators that count
 distinct hosts need no such step: copies cannot change a distinct count.
 
 Aggregates run as partial (map-side) plus final aggregates, so a host or
@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import web
+from quarry.functions.punycode import ascii_host, unicode_host
 from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast, shared_dir
 
 KEY = ["file", "record_offset"]
@@ -32,24 +34,29 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
     return records.select(*KEY, *cols).dropDuplicates(KEY)
 
 
-def drop_copies(records: DataFrame, rows: DataFrame,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``rows`` (derived from ``records``, keyed by ``(file, record_offset)``)
-    with one row per key, without shuffling rows that have no copy.
+def drop_copies(records: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``records`` with one row per ``(file, record_offset)``, read once and without a shuffle of page text.
 
-    Used where rows carry page text. A key-only aggregate finds the keys that
-    occur more than once; the rest pass through a broadcast anti join, and
-    only the copies are shuffled to drop duplicates. When the copied keys are
-    too many to broadcast, every row is de-duplicated by a shuffle.
+    Used where rows carry page text. A first pass over the keys finds those
+    that occur more than once and chooses one stored row of each, by its place
+    in the table's files. The other rows are dropped by broadcast joins with
+    the copied keys, in as many parts as keep each below
+    ``max_broadcast_rows``. Rows that don't come from files have no place;
+    they are de-duplicated by a shuffle.
     """
     shared_dir(records.sparkSession)
-    copied = (records.groupBy(*KEY).count().where(F.col("count") > 1).select(*KEY)
-              .checkpoint(eager=True))
-    if copied.count() > max_broadcast_rows:
-        return rows.dropDuplicates(KEY)
-    once = rows.join(F.broadcast(copied), KEY, "left_anti")
-    many = rows.join(F.broadcast(copied), KEY, "left_semi").dropDuplicates(KEY)
-    return once.unionByName(many)
+    try:
+        placed = records.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return records.dropDuplicates(KEY)
+    copied = (placed.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("_place").alias("_kept"))
+              .where("n > 1").drop("n").checkpoint(eager=True))
+    parts = -(-copied.count() // max_broadcast_rows)
+    for i in range(parts):
+        part = copied.where(F.pmod(F.xxhash64(*KEY), F.lit(parts)) == i)
+        placed = (placed.join(F.broadcast(part), KEY, "left")
+                  .where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).drop("_kept"))
+    return placed.drop("_place")
 
 
 # ---------------------------------------------------------------- dimension
@@ -94,17 +101,14 @@ def filter_html(records: DataFrame) -> DataFrame:
 
 def with_html_head(records: DataFrame) -> DataFrame:
     """HTML records with the decoded page text before the first '<body'."""
-    rows = (records.where(web.is_html("content_type"))
+    return (drop_copies(records.where(web.is_html("content_type")))
             .select(*KEY, web.payload_head("payload").alias("head")))
-    return drop_copies(records, rows)
 
 
 def with_stylesheets(records: DataFrame, pattern: str = web.STYLESHEET_PATTERN) -> DataFrame:
     """HTML records with every stylesheet-link match in the page head."""
-    rows = (records.where(web.is_html("content_type"))
-            .select(*KEY, web.stylesheets_of(web.payload_head("payload"), pattern)
-                    .alias("stylesheets")))
-    return drop_copies(records, rows)
+    return (drop_copies(records.where(web.is_html("content_type")))
+            .select(*KEY, web.stylesheets_of(web.payload_head("payload"), pattern).alias("stylesheets")))
 
 
 def filter_framework_pages(records: DataFrame,
@@ -138,13 +142,12 @@ def html_pages(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
     """HTML records of country-suffix hosts as ``(url, html)`` pages.
 
     The suffix filter is a broadcast semi-join applied before the payload is
-    decoded, and only records with copies are shuffled.
+    decoded, and no page text is shuffled.
     """
-    rows = (records.where(web.is_html("content_type"))
+    return (drop_copies(records.where(web.is_html("content_type")))
             .select(*KEY, "url", "payload", web.tld_of(web.host_of("url")).alias("tld"))
             .join(_dim(tld_countries).select("tld"), "tld", "left_semi")
             .select(*KEY, "url", web.html_of("payload").alias("html")))
-    return drop_copies(records, rows)
 
 
 # ---------------------------------------------------------------- pages and sites
@@ -173,13 +176,22 @@ def site_flags(records: DataFrame, markers: Sequence[str] = web.BOOTSTRAP_MARKER
 
     With ``countries`` (a dimension with a ``tld`` column), only hosts whose
     suffix is a key are kept, and the filter runs before any payload is
-    decoded.
+    decoded. ``normalize=True`` compares hosts by lower-case Unicode name, so
+    a host or suffix spelled with ``xn--`` labels is the one it stands for.
     """
+    spark = records.sparkSession
     p = pages(records.select("url", "content_type", "payload"), normalize)
     if countries is not None:
-        p = p.join(countries.select("tld"), "tld", "left_semi")
-    return (p.select("tld", "host", web.uses_framework("payload", markers).alias("fw"))
-            .groupBy("tld", "host").agg(F.bool_or("fw").alias("framework")))
+        keys = countries.select("tld")
+        if normalize:
+            keys = bounded_broadcast(keys.union(keys.select(ascii_host(spark, "tld"))).distinct())
+        p = p.join(keys, "tld", "left_semi")
+    flags = (p.select("tld", "host", web.uses_framework("payload", markers).alias("fw"))
+             .groupBy("tld", "host").agg(F.bool_or("fw").alias("framework")))
+    if normalize:
+        flags = (flags.select(unicode_host(spark, "host").alias("host"), "framework")
+                 .groupBy(web.tld_of("host").alias("tld"), "host").agg(F.bool_or("framework").alias("framework")))
+    return flags
 
 
 def sites_per_tld(records: DataFrame) -> DataFrame:
@@ -237,7 +249,7 @@ def framework_adoption(records: DataFrame, tld_countries: DataFrame,
     One pass over the records: filter HTML pages, keep country suffixes with
     a broadcast semi-join, flag each page, reduce to one flag per host, then
     count per suffix. Columns ``tld, country, framework_sites, sites, ratio``.
-    ``normalize=True`` compares hosts by lower-case name (see :func:`pages`).
+    ``normalize=True`` compares hosts by name (see :func:`site_flags`).
     """
     dim = _dim(tld_countries)
     counts = min_support(tld_counts(site_flags(records, markers, dim, normalize)), min_sites)
@@ -363,15 +375,13 @@ def typed_records(records: DataFrame) -> DataFrame:
 def page_word_count(records: DataFrame, tld_countries: DataFrame) -> DataFrame:
     """Token counts per ``(tld, word)`` over the decoded HTML of country-suffix pages.
 
-    Copies of a record would double its words, so pages drop copies before
-    tokenising (shuffling only the copies); the count then pre-aggregates per
-    task.
+    Copies of a record would double its words, so they are dropped before
+    tokenising; the count then pre-aggregates per task.
     """
     from quarry.functions.text import tokens
 
-    p = drop_copies(records, pages(records.select(*KEY, "url", "content_type", "payload"))
-                    .join(_dim(tld_countries).select("tld"), "tld", "left_semi")
-                    .select(*KEY, "tld", "payload"))
+    p = (pages(drop_copies(records.where(web.is_html("content_type"))))
+         .join(_dim(tld_countries).select("tld"), "tld", "left_semi"))
     return (p.select("tld", F.explode(tokens(web.html_of("payload"))).alias("word"))
             .groupBy("tld", "word").agg(F.count("*").alias("n")))
 

@@ -30,6 +30,14 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
+def word_index(lines: DataFrame, text: str = "value") -> DataFrame:
+    """``word, doc, n, lines``: occurrences of each word in each document, and on which lines, ascending."""
+    per_line = (lines.select("doc", "line_no", F.explode(tokens(text)).alias("word"))
+                .groupBy("word", "doc", "line_no").agg(F.count("*").alias("n")))
+    return per_line.groupBy("word", "doc").agg(
+        F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("lines"))
+
+
 def with_keyword(lines: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS,
                  text: str = "value") -> DataFrame:
     """Tokens with the first keyword they contain (ASCII case ignored), or NULL."""

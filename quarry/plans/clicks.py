@@ -28,6 +28,22 @@ def action_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.action_histogram(_val(spark, tables_dir))
 
 
+def action_weights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each action should weigh against a finished application.
+
+    Writes the weights to ``out_dir/weights`` and the training clicks, with
+    the weight of their action as ``rating``, to ``out_dir/ratings``. Clicks
+    with an unknown action have no weight and are left out.
+    """
+    out_dir = out_dir or fresh_dir(spark, "action_weights")
+    train = _train(spark, tables_dir)
+    ops.action_weights(train).write.mode("overwrite").parquet(f"{out_dir}/weights")
+    weights = spark.read.parquet(f"{out_dir}/weights")
+    rating = F.broadcast(weights.select("ecom_action", F.col("weight").alias("rating")))  # at most three rows
+    ops.recode_actions(train).join(rating, "ecom_action").write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    return weights
+
+
 def index_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The function-name index fitted on training clicks, with counts."""
     train = _train(spark, tables_dir)

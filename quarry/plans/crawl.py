@@ -109,16 +109,17 @@ def min_support(spark: SparkSession, tables_dir: str, min_sites: int = 100) -> D
 
 def framework_adoption(spark: SparkSession, tables_dir: str, min_sites: int = 100,
                        markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, normalize: bool = False) -> DataFrame:
     """The flagship crawl job: adoption per country suffix, plus its text report.
 
     The records are scanned once; the small adoption table is written to
     ``out_dir/adoption`` and the report lines (``country TAB ratio``,
     lowest ratio first) to ``out_dir/report``, both replacing earlier output.
+    ``normalize=True`` counts all spellings of a host as one site.
     """
     out_dir = out_dir or fresh_dir(spark, "framework_adoption")
     adoption = crawl.framework_adoption(_records(spark, tables_dir), _dim(spark, tables_dir),
-                                        markers, min_sites)
+                                        markers, min_sites, normalize)
     adoption.write.mode("overwrite").parquet(f"{out_dir}/adoption")
     written = spark.read.parquet(f"{out_dir}/adoption")
     write_ordered_lines(crawl.report_lines(crawl.rank_by_ratio(written)), f"{out_dir}/report")
@@ -139,11 +140,12 @@ def adoption_report(spark: SparkSession, tables_dir: str, min_sites: int = 100,
     return crawl.report_lines(crawl.rank_by_ratio(written))
 
 
-def framework_adoption_by_country(spark: SparkSession, tables_dir: str,
-                                  min_sites: int = 100) -> DataFrame:
+def framework_adoption_by_country(spark: SparkSession, tables_dir: str, min_sites: int = 100,
+                                  markers: Sequence[str] = web.BOOTSTRAP_MARKERS,
+                                  normalize: bool = False) -> DataFrame:
     """Adoption per country, suffixes of one country added up first."""
-    return crawl.framework_adoption_by_country(_records(spark, tables_dir),
-                                               _dim(spark, tables_dir), min_sites=min_sites)
+    return crawl.framework_adoption_by_country(_records(spark, tables_dir), _dim(spark, tables_dir),
+                                               markers, min_sites, normalize)
 
 
 def warc_record_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

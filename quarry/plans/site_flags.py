@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import web
+from quarry.functions.punycode import unicode_host
 from quarry.operators import crawl
 from quarry.session import bounded_broadcast, fresh_dir, shared_dir
 from quarry.sources.tables import read_table
@@ -158,3 +159,21 @@ def site_flags_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     for i in range(batches):  # every group is merged, so all files are
         table.merge(records, files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == i))
     return with_use(table.table())
+
+
+def canonical_sites(spark: SparkSession, tables_dir: str,
+                    markers: Sequence[str] = web.BOOTSTRAP_MARKERS) -> DataFrame:
+    """One row per website, whatever the spelling of its host.
+
+    Pages are first added up per host as written, so only distinct hosts are
+    reduced to their names (see :func:`quarry.functions.web.normalized_host_of`),
+    ``xn--`` labels decoded. ``country`` is '' for a suffix without one.
+    """
+    hosts = host_pages(read_table(spark, tables_dir, "crawl_records"), markers)
+    name = web.normalized_host_of(F.concat(F.lit("http://"), "host"))
+    sites = (hosts.select(unicode_host(spark, name).alias("site"), "pages", "framework_pages").where("site != ''")
+             .groupBy("site").agg(F.count("*").alias("spellings"), F.sum("pages").alias("pages"),
+                                  (F.sum("framework_pages") > 0).alias("uses_framework")))
+    countries = bounded_broadcast(crawl.country_dimension(read_table(spark, tables_dir, "tld_countries")))
+    return (sites.withColumn("tld", web.tld_of("site")).join(countries, "tld", "left")
+            .select("site", "tld", F.coalesce("country", F.lit("")).alias("country"), "spellings", "pages", "uses_framework"))

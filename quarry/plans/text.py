@@ -35,6 +35,18 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return written
 
 
+def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A search index: in which documents, and on which lines, each word occurs.
+
+    ``out_dir/index`` is replaced. It is sorted by word, so looking up a word
+    reads only the row groups around it.
+    """
+    out_dir = out_dir or fresh_dir(spark, "word_index")
+    index = text.word_index(_lines(spark, tables_dir))
+    index.repartitionByRange("word", "doc").sortWithinPartitions("word", "doc").write.mode("overwrite").parquet(f"{out_dir}/index")
+    return spark.read.schema(index.schema).parquet(f"{out_dir}/index")
+
+
 def keyword_count(spark: SparkSession, tables_dir: str,
                   keywords: Sequence[str] = text.DEFAULT_KEYWORDS,
                   out_dir: str | None = None) -> DataFrame:

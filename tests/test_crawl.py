@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import Row
 
 from quarry.functions import web
+from quarry.functions.punycode import decode_label, encode_label
 from quarry.operators import crawl
 from quarry.plans import crawl as crawl_jobs
+from quarry.plans.site_flags import canonical_sites
 from quarry.sources.tables import CRAWL_RECORDS, read_table
 
 LINK_CASES = {
@@ -318,3 +320,38 @@ def test_normalized_hosts_merge_spellings(spark):
     normalized = crawl.framework_adoption(records(spark, rows), dim, min_sites=1, normalize=True).collect()
     assert [(r.tld, r.sites) for r in as_written] == [("nl", 3)]
     assert [(r.tld, r.sites) for r in normalized] == [("nl", 2)]  # a.nl and www.a.nl
+
+
+def test_punycode_hosts_find_their_country_when_normalized(spark):
+    rows = [page(i, u, "<p/>") for i, u in enumerate(["http://пример.рф/", "http://XN--E1AFMKFD.xn--p1ai/x", "http://a.xn--p1ai/"])]
+    dim = spark.createDataFrame([("рф", "Russia")], "tld string, country string")
+    as_written = crawl.framework_adoption(records(spark, rows), dim, min_sites=1).collect()
+    normalized = crawl.framework_adoption(records(spark, rows), dim, min_sites=1, normalize=True).collect()
+    assert [(r.tld, r.sites) for r in as_written] == [("рф", 1)]
+    assert [(r.tld, r.country, r.sites) for r in normalized] == [("рф", "Russia", 2)]
+
+
+def test_labels_that_are_no_punycode_stay():
+    for label in ["xn--", "xn---a", "xn--é", "xn--99999999", "plain", ""]:
+        assert decode_label(label) == label
+    assert decode_label("xn--p1ai") == "рф" and encode_label("рф") == "xn--p1ai" and encode_label("nl") == "nl"
+
+
+def test_canonical_sites_merge_spellings(spark, tmp_path):
+    urls = ["http://A.NL", "http://a.nl.:8080/x", "http://a.nl?m=x@b.com", "http://a.nl/y", "http://u@v@a.nl/",
+            "http://пример.рф/", "http://xn--e1afmkfd.xn--p1ai/", "http:///none", "http://./", "dns:a.nl", None]
+    rows = [page(i, u, '<link rel="stylesheet" href="bootstrap.css"/>' if i == 1 else "<p/>") for i, u in enumerate(urls)]
+    records(spark, rows + rows[:2]).write.parquet(str(tmp_path / "crawl_records.parquet"))
+    spark.createDataFrame([("nl", "Nether\\lands")], "tld string, country string").write.parquet(str(tmp_path / "tld_countries.parquet"))
+    got = {r.site: tuple(r)[1:] for r in canonical_sites(spark, str(tmp_path)).collect()}
+    assert got == {"a.nl": ("nl", "Netherlands", 5, 5, True), "пример.рф": ("рф", "", 2, 2, False)}
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1, 3, 1000])
+def test_copies_are_dropped_in_one_read_without_a_shuffle_of_pages(spark, tmp_path, max_broadcast_rows):
+    rows = [page(i, f"http://s{i}.nl/", f"<p>{i}</p>") for i in range(20)]
+    records(spark, rows + rows[:7] + rows[:3]).repartition(4).write.parquet(str(tmp_path / "crawl_records.parquet"))
+    kept = crawl.drop_copies(read_table(spark, str(tmp_path), "crawl_records"), max_broadcast_rows)
+    assert sorted(r.record_offset for r in kept.collect()) == list(range(20))
+    plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
