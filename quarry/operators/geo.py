@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import geo
-from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast
+from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast, shared_dir
 
 # Largest replicated (9x) side, in rows, that is broadcast (about 100 bytes a
 # row, so some 50 MB); above it the join shuffles on the cell and adaptive
@@ -142,6 +142,58 @@ def artwork_address_pairs(art: DataFrame, addr: DataFrame, r: float) -> DataFram
     return band_join(left, right, r).select("kunstwerk_id", "adres_id", "naam", "jaar", "quarter")
 
 
+def nearest_points(places: DataFrame, points: DataFrame, value: str, leaf: int = 32, fan: int = 8) -> DataFrame:
+    """For each distinct ``x, y`` of ``places``: ``distance`` to the nearest of ``points`` and its
+    ``value``, however far away; ties go to the smallest value.
+
+    Points lie in a grid whose cells are ``leaf`` wide, these in cells ``fan`` times as wide, and
+    so on, until four cells hold all. From there each place descends level by level and keeps
+    only cells that can hold its nearest point: none whose bounding box begins beyond the far
+    corner of another. So no place meets all points, even one far from any. Points and places
+    that repeat count once. ``leaf`` and ``fan`` are powers of two, which keeps cells exact.
+    """
+    shared_dir(points.sparkSession)
+    finite = F.coalesce(F.greatest(F.abs("x"), F.abs("y")) < float("inf"), F.lit(False))
+    points = (points.where(finite).groupBy(F.col("x").alias("px"), F.col("y").alias("py"))
+              .agg(F.min(value).alias(value)).checkpoint(eager=True))
+    extent = points.agg(F.max(F.greatest(F.abs("px"), F.abs("py")))).first()[0] or 0.0
+    sizes = [leaf]
+    while sizes[-1] <= extent:
+        sizes.append(sizes[-1] * fan)
+
+    def cell(size: int) -> list[F.Column]:
+        return [F.floor(F.col("px") / size).alias("cx"), F.floor(F.col("py") / size).alias("cy")]
+
+    halves = F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long")))
+    near = (places.where(finite).select("x", "y").distinct()
+            .withColumn("up_x", halves).withColumn("up_y", halves))
+    for size in reversed(sizes):
+        cells = (points.groupBy(*cell(size))
+                 .agg(F.min("px").alias("x0"), F.max("px").alias("x1"), F.min("py").alias("y0"), F.max("py").alias("y1"))
+                 .withColumn("up_x", F.floor(F.col("cx") / fan)).withColumn("up_y", F.floor(F.col("cy") / fan)))
+        gap_x = F.greatest(F.col("x0") - F.col("x"), F.col("x") - F.col("x1"), F.lit(0.0))
+        gap_y = F.greatest(F.col("y0") - F.col("y"), F.col("y") - F.col("y1"), F.lit(0.0))
+        far_x = F.greatest(F.abs(F.col("x0") - F.col("x")), F.abs(F.col("x1") - F.col("x")))
+        far_y = F.greatest(F.abs(F.col("y0") - F.col("y")), F.abs(F.col("y1") - F.col("y")))
+        reach = F.min(F.hypot(far_x, far_y)).over(Window.partitionBy("x", "y"))
+        near = (near.join(cells, ["up_x", "up_y"])
+                .select("x", "y", "cx", "cy", F.hypot(gap_x, gap_y).alias("gap"), reach.alias("reach"))
+                .where(F.col("gap") <= F.col("reach") * (1 + 1e-9))  # leaves room for rounding
+                .select("x", "y", F.col("cx").alias("up_x"), F.col("cy").alias("up_y")))
+    dx, dy = F.col("px") - F.col("x"), F.col("py") - F.col("y")
+    found = (near.withColumnsRenamed({"up_x": "cx", "up_y": "cy"})
+             .join(points.select("*", *cell(leaf)), ["cx", "cy"])
+             .groupBy("x", "y").agg(F.min(F.struct(F.sqrt(dx * dx + dy * dy).alias("distance"), value)).alias("n")))
+    return found.select("x", "y", "n.distance", f"n.{value}")
+
+
+def locate_artworks(art: DataFrame, addr: DataFrame) -> DataFrame:
+    """Each clean artwork with the nearest clean address that has a quarter, and its quarter."""
+    homes = addr.where("quarter IS NOT NULL").select("x", "y", F.struct("adres_id", "quarter").alias("address"))
+    return (art.join(nearest_points(art, homes, "address"), ["x", "y"], "left")
+            .select("kunstwerk_id", "naam", "jaar", "address.adres_id", "address.quarter", "distance"))
+
+
 def artwork_quarters(pairs: DataFrame) -> DataFrame:
     """Earliest year per ``(naam, quarter)`` among the pairs; NULL quarter is a group."""
     return pairs.groupBy("naam", "quarter").agg(F.min("jaar").alias("jaar"))
@@ -191,8 +243,6 @@ def quarters_not_in(spark: SparkSession, addr: DataFrame, pairs: DataFrame,
     ``max_broadcast_rows`` the same answer comes from a shuffled anti join
     (empty when a NULL quarter matched).
     """
-    from quarry.session import shared_dir
-
     shared_dir(spark)
     matched = pairs.select("quarter").distinct().checkpoint(eager=True)
     if matched.count() <= max_broadcast_rows:

@@ -87,6 +87,11 @@ def band_join(spark: SparkSession, tables_dir: str, r: float = 20.0) -> DataFram
     return _pairs(spark, tables_dir, r)
 
 
+def locate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every artwork placed in the quarter of its nearest address, however far away that is."""
+    return geo.locate_artworks(*_clean(spark, tables_dir))
+
+
 def artwork_quarters(spark: SparkSession, tables_dir: str, r: float = 20.0) -> DataFrame:
     """Earliest year per artwork name and quarter among nearby pairs."""
     return geo.artwork_quarters(_pairs(spark, tables_dir, r))

@@ -14,6 +14,8 @@ from quarry.functions import geo as G
 from quarry.functions.sql import register
 from quarry.operators import geo
 from quarry.plans import geo as geo_jobs
+from quarry.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def test_dutch_and_comma_numbers(spark):
@@ -193,3 +195,32 @@ def test_loaders_take_exports_of_only_good_only_bad_and_no_rows(spark, tmp_path,
     spark.createDataFrame(rows, columns).where(keep).write.parquet(str(tmp_path / "addresses.parquet"))
     clean = geo_jobs.load_addresses(spark, str(tmp_path), str(tmp_path / "out"))
     assert clean.count() == (1 if "185123" in keep else 0)
+
+
+def _nearest_by_brute_force(art, addr):
+    homes = [a for a in addr.collect() if a.quarter is not None]
+    expect = []
+    for w in art.collect():
+        best = min(((math.sqrt((a.x - w.x) ** 2 + (a.y - w.y) ** 2), a.adres_id, a.quarter) for a in homes), default=(None,) * 3)
+        expect.append((w.kunstwerk_id, w.naam, w.jaar, best[1], best[2], best[0]))
+    return rows_of(expect)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_located_artworks_match_brute_force(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    art = geo.clean_artworks(read_table(spark, tables_dir, "artworks"))
+    addr = geo.clean_addresses(read_table(spark, tables_dir, "addresses"))
+    assert rows_of(geo.locate_artworks(art, addr).collect()) == _nearest_by_brute_force(art, addr)
+
+
+def test_nearest_address_far_away_tied_and_missing(spark):
+    # made-up points: a tie, a place on the address, one far outside, negative coordinates
+    art = spark.createDataFrame([(1, "a", 1900, 5.0, 0.0), (2, "b", 1900, 0.0, 0.0), (3, "b", 1901, -9e6, 4e6), (4, "d", 1902, 1e5, -70.0)],
+                                "kunstwerk_id long, naam string, jaar int, x double, y double")
+    addr = spark.createDataFrame([(9, "q", 10.0, 0.0), (8, "r", 0.0, 0.0), (7, "s", 0.0, 0.0), (6, None, 5.0, 0.0), (5, "t", 99_000.0, -64.0)],
+                                 "adres_id long, quarter string, x double, y double")
+    got = geo.locate_artworks(art, addr)
+    assert rows_of(got.collect()) == _nearest_by_brute_force(art, addr)
+    assert {r.kunstwerk_id: r.adres_id for r in got.collect()} == {1: 7, 2: 7, 3: 7, 4: 5}
+    assert {r.adres_id for r in geo.locate_artworks(art, addr.where("false")).collect()} == {None}
