@@ -133,10 +133,13 @@ class SiteTable:
             wanted = self.spark.createDataFrame([(f,) for f in sorted(set(files))], "file string")
         new_files = (wanted.join(self.merged_files(), "file", "left_anti")
                      .checkpoint(eager=True))
-        if new_files.isEmpty():
+        first, last = new_files.agg(F.min("file"), F.max("file")).first()
+        if first is None:
             return self.version()
         v = self.version() + 1
-        batch = records.join(bounded_broadcast(new_files), "file", "left_semi")
+        # the range reaches the scan, which then skips the row groups of other files
+        batch = (records.where(F.col("file").between(first, last))
+                 .join(bounded_broadcast(new_files), "file", "left_semi"))
         host_pages(batch).write.mode("overwrite").parquet(f"{self.root}/deltas/v={v}")
         new_files.withColumn("v", F.lit(v)).write.mode("overwrite").parquet(f"{self.root}/merged/v={v}")
         if self.compact_every and v % self.compact_every == 0:
@@ -148,16 +151,18 @@ def site_flags_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
                       batches: int = 4) -> DataFrame:
     """Build the host table by merging the crawl's archive files in batches.
 
-    Files fall into ``batches`` groups by a hash of their name, so they
-    arrive in no particular order, and no file list passes through the
-    driver; the result equals the table built from all records at once.
+    Files fall into ``batches`` ranges of names, as archives of a crawl
+    arrive, so each merge reads little more than its own files. No file list
+    passes through the driver; the result equals the table built from all
+    records at once.
     """
     out_dir = out_dir or fresh_dir(spark, "site_flags")
     records = read_table(spark, tables_dir, "crawl_records")
-    files = records.select("file").distinct()
     table = SiteTable(spark, out_dir)
-    for i in range(batches):  # every group is merged, so all files are
-        table.merge(records, files.where(F.pmod(F.xxhash64("file"), F.lit(batches)) == i))
+    files = (records.select("file").distinct().repartitionByRange(batches, "file")
+             .withColumn("batch", F.spark_partition_id()).checkpoint(eager=True))
+    for i in range(batches):  # every range is merged, so all files are
+        table.merge(records, files.where(F.col("batch") == i))
     return with_use(table.table())
 
 

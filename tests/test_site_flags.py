@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.plans.site_flags import SiteTable, host_pages, with_use
+from quarry.plans.site_flags import SiteTable, host_pages, site_flags_upsert, with_use
 from tests.conftest import rows_of
 
 
@@ -51,3 +51,12 @@ def test_a_half_written_file_list_is_not_a_merge(spark, tmp_path):
     assert table.version() == 1 and table.merged_files().count() == 1
     (tmp_path / "merged" / "v=1" / "_SUCCESS").unlink()
     assert table.version() == 0 and table.merged_files().count() == 0
+
+
+def test_merges_in_ranges_of_file_names_cover_all_files(spark, odd, tmp_path):
+    records = spark.read.parquet(f"{odd}/crawl_records.parquet")
+    spread = records.withColumn("file", F.concat((F.col("record_offset") % 9).cast("string"), F.col("file")))
+    spread.write.parquet(str(tmp_path / "crawl_records.parquet"))
+    got = site_flags_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert SiteTable(spark, str(tmp_path / "out")).version() > 1
+    assert rows_of(got.collect()) == rows_of(with_use(host_pages(spread)).select(got.columns).collect())
