@@ -2,7 +2,9 @@
 
 Any two equal passages of ``size`` bytes have the same smallest hash of a short piece inside
 them. Text is therefore cut into segments by that hash, which send every occurrence of a passage to
-the same shard, and each shard is small enough to be sorted in memory.
+the same shard, and each shard is small enough to be sorted in memory. Where very many different
+segments share a hash, as around a common phrase, their passages are sent one by one instead, each
+by the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ PIECE_BYTES = 20
 BLOCK_BYTES, SHARD_BYTES = 2 << 20, 8 << 20
 # Segments that are sorted in one suffix array.
 SORTED_BYTES = 3 << 20
+# Text of different segments with the same smallest hash, above which their passages part ways.
+CROWDED_BYTES = 1 << 20
 
 
 class _Segments:
     """The passages of a block's documents, in runs that share the smallest piece hash.
 
     For each segment: ``key`` (that hash), ``start`` and ``count`` of its passages in ``data``,
-    and the ``doc`` it lies in. Passages never cross documents.
+    and the ``doc`` it lies in. Passages never cross documents. ``least`` is the smallest piece hash
+    also after ``part`` has given single passages a key of their own.
     """
 
     def __init__(self, table: pa.Table, size: int):
@@ -55,13 +60,24 @@ class _Segments:
         self.start = np.flatnonzero(new)
         close = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) if n else self.start
         self.count = close - self.start + 1
-        self.key = least[self.start]
+        self.key = self.least = least[self.start]
         self.doc = np.searchsorted(self.starts, self.start, "right") - 1
         self.size = size
 
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.start, self.start + self.count + self.size - 1)
 
+    def part(self, crowded: np.ndarray) -> None:
+        """Make every passage with one of these keys a segment of its own, whose key is its hash."""
+        if not len(crowded):
+            return
+        alone = np.isin(self.key, crowded)
+        parts = np.where(alone, self.count, 1)
+        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        self.count = np.repeat(np.where(alone, 1, self.count), parts)
+        self.start, self.doc, self.least = np.repeat(self.start, parts) + within, np.repeat(self.doc, parts), np.repeat(self.key, parts)
+        self.key = np.where(np.repeat(alone, parts), self.hashes(), self.least)
+
 
 def _table(schema: str, **columns) -> pa.Table:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
@@ -77,10 +93,10 @@ def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[np.ndarra
     return used, np.split(order, first[1:]) if len(used) else []
 
 
-KEYS = "shard long, block long, keys binary, several binary"
-SHARED = "block long, shard long, shared binary"
-SEGMENTS = "shard long, block long, docs binary, several binary, counts binary, hashes binary, keys binary, bytes binary"
-EARLIEST = "block long, hashes binary, first binary, last binary, earliest binary"
+KEYS = "shard long, block long, keys binary, several binary, sizes binary"
+SHARED = "block long, shard long, shared binary, crowded binary"
+SEGMENTS = "shard long, block long, docs binary, several binary, counts binary, hashes binary, keys binary, bytes binary, crowded binary"
+EARLIEST = "block long, hashes binary, first binary, last binary, earliest binary, crowded binary"
 
 
 def _distinct_keys(segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
@@ -93,21 +109,28 @@ def _distinct_keys(segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_keys(docs: pa.Table, size: int, shards: int) -> pa.Table:
-    keys, several = _distinct_keys(_Segments(docs, size))
+    segments = _Segments(docs, size)
+    keys, several = _distinct_keys(segments)
+    _, one = np.unique(segments.hashes(), return_index=True)
+    sizes = np.bincount(np.searchsorted(keys, segments.key[one]), segments.count[one] + size - 1, len(keys))
+    sizes = np.ceil(sizes / (2 * size)).astype("<u4")  # nearly all are 1, which compresses well
     used, places = _by_shard(keys, shards)
     block = docs.column("block")[0].as_py()
     short = (keys >> np.uint64(32)).astype("<u4")
-    return _table(KEYS, shard=used, block=[block] * len(used), keys=[short[p].tobytes() for p in places], several=[np.packbits(several[p]).tobytes() for p in places])
+    return _table(KEYS, shard=used, block=[block] * len(used), keys=[short[p].tobytes() for p in places], several=[np.packbits(several[p]).tobytes() for p in places], sizes=[sizes[p].tobytes() for p in places])
 
 
-def _find_shared(table: pa.Table) -> pa.Table:
-    """Which keys of each block are also in another document, told from half of their bits: a few
-    keys too many go on, and none too few."""
+def _find_shared(table: pa.Table, size: int, limit: int) -> pa.Table:
+    """Which keys of each block are also in another document, and which have segments of over ``limit``
+    bytes in all blocks. Both are told from half of a key's bits: a few keys too many go on, and none too few."""
     keys = [np.frombuffer(k, "<u4") for k in table.column("keys").to_pylist()]
     several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)).astype(bool) for s, k in zip(table.column("several").to_pylist(), keys)]
     every, place, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    shared = np.split((count[place] > 1) | np.concatenate(several), np.cumsum([len(k) for k in keys])[:-1])
-    return _table(SHARED, block=table.column("block"), shard=table.column("shard"), shared=[np.packbits(s).tobytes() for s in shared])
+    sizes = np.concatenate([np.frombuffer(s, "<u4") for s in table.column("sizes").to_pylist()])
+    crowded = np.bincount(place, sizes, len(every)) * 2 * size > limit
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    told = {"shared": (count[place] > 1) | np.concatenate(several), "crowded": crowded[place]}
+    return _table(SHARED, block=table.column("block"), shard=table.column("shard"), **{n: [np.packbits(x).tobytes() for x in np.split(v, cuts)] for n, v in told.items()})
 
 
 def _send_segments(docs: pa.Table, replies: pa.Table, size: int, shards: int) -> pa.Table:
@@ -116,11 +139,12 @@ def _send_segments(docs: pa.Table, replies: pa.Table, size: int, shards: int) ->
         return empty
     segments = _Segments(docs, size)
     keys, _ = _distinct_keys(segments)
-    told = dict(zip(replies.column("shard").to_pylist(), replies.column("shared").to_pylist()))
-    shared = np.zeros(len(keys), bool)
+    told = dict(zip(replies.column("shard").to_pylist(), zip(*(replies.column(c).to_pylist() for c in ("shared", "crowded")))))
+    shared, crowded = np.zeros((2, len(keys)), bool)
     for shard, places in zip(*_by_shard(keys, shards)):
-        shared[places] = np.unpackbits(np.frombuffer(told[int(shard)], np.uint8), count=len(places))
-    chosen = np.flatnonzero(shared[np.searchsorted(keys, segments.key)])
+        shared[places], crowded[places] = (np.unpackbits(np.frombuffer(x, np.uint8), count=len(places)) for x in told[int(shard)])
+    segments.part(keys[shared & crowded])
+    chosen = np.flatnonzero(shared[np.searchsorted(keys, segments.least)])
     hashes, ids = segments.hashes()[chosen], segments.ids[segments.doc[chosen]]
     order = np.lexsort((ids, hashes))
     _, first = np.unique(hashes[order], return_index=True)
@@ -129,12 +153,14 @@ def _send_segments(docs: pa.Table, replies: pa.Table, size: int, shards: int) ->
     own_ids, own_hashes = ids[order[first]], hashes[order[first]]
     used, places = _by_shard(segments.key[one], shards)
     data = segments.data.tobytes()
+    parted = lambda p: np.unique(segments.least[p][segments.least[p] != segments.key[p]])
     cut = lambda p: b"".join([data[a : a + n + size - 1] for a, n in zip(segments.start[one[p]].tolist(), segments.count[one[p]].tolist())])
     return _table(
         SEGMENTS, shard=used, block=[docs.column("block")[0].as_py()] * len(used),
         docs=[own_ids[p].astype("<i8").tobytes() for p in places], several=[several[p].tobytes() for p in places],
         counts=[segments.count[one[p]].astype("<u4").tobytes() for p in places], hashes=[own_hashes[p].tobytes() for p in places],
         keys=[segments.key[one[p]].tobytes() for p in places], bytes=[cut(p) for p in places],
+        crowded=[parted(one[p]).tobytes() for p in places],
     )
 
 
@@ -209,7 +235,7 @@ def _sort_shard(table: pa.Table, size: int) -> tuple:
 
 def _answer(table: pa.Table, size: int) -> pa.Table:
     """For each block, runs of passages with the smallest document that holds them, where that matters."""
-    blocks = table.column("block").to_pylist()
+    blocks, crowded = table.column("block").to_pylist(), table.column("crowded").to_pylist()
     rows: dict[str, list] = {n.split()[0]: [] for n in EARLIEST.split(", ")}
     (runs, first, last, earliest), part, source, docs, several, hashes = _sort_shard(table, size)
     begin = np.cumsum(runs) - runs
@@ -220,9 +246,9 @@ def _answer(table: pa.Table, size: int) -> pa.Table:
     at, segment = at[matters], segment[matters]
     for k, places in enumerate(np.split(np.arange(len(at)), np.searchsorted(source[segment], np.arange(1, len(blocks))))):
         if len(places):
-            values = (blocks[k], hashes[segment[places]], first[at[places]].astype("<u4"), last[at[places]].astype("<u4"), earliest[at[places]])
+            values = (blocks[k], hashes[segment[places]], first[at[places]].astype("<u4"), last[at[places]].astype("<u4"), earliest[at[places]], crowded[k])
             for column, value in zip(rows.values(), values):
-                column.append(value if isinstance(value, int) else value.tobytes())
+                column.append(value.tobytes() if isinstance(value, np.ndarray) else value)
     return _table(EARLIEST, **rows)
 
 
@@ -231,6 +257,7 @@ def _remove(docs: pa.Table, replies: pa.Table, size: int, whole_characters: bool
     covered = np.zeros(len(segments.data) + 1, np.int64)
     if replies.num_rows:
         hashes, first, last, earliest = (np.concatenate([np.frombuffer(x, k) for x in replies.column(c).to_pylist()]) for c, k in (("hashes", "<u8"), ("first", "<u4"), ("last", "<u4"), ("earliest", "<i8")))
+        segments.part(np.unique(np.frombuffer(b"".join(replies.column("crowded").to_pylist()), "<u8")))
         order = np.argsort(hashes, kind="stable")
         own = segments.hashes()
         low, high = (np.searchsorted(hashes[order], own, side) for side in ("left", "right"))
@@ -263,15 +290,17 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters:
     the same doc_id never remove text from each other.
 
     Documents are dealt into blocks. Blocks first exchange the hashes of their segments, then the text of
-    only those segments whose hash is in several documents, each distinct one once per block.
+    only those segments whose hash is in several documents, each distinct one once per block. Segments of a
+    hash with over ``CROWDED_BYTES`` of text go as single passages, which spread over all shards.
     Shards sort these and answer with the earliest document of each passage.
     """
     rows = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = 1 + total // BLOCK_BYTES, 1 + total // SHARD_BYTES
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
+    limit = CROWDED_BYTES
     keys = rows.groupBy("block").applyInArrow(lambda t: _send_keys(t, size, shards), KEYS)
-    shared = keys.groupBy("shard").applyInArrow(_find_shared, SHARED)
+    shared = keys.groupBy("shard").applyInArrow(lambda t: _find_shared(t, size, limit), SHARED)
     segments = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: _send_segments(a, b, size, shards), SEGMENTS)
     earliest = segments.groupBy("shard").applyInArrow(lambda t: _answer(t, size), EARLIEST)
     result = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"

@@ -1,8 +1,11 @@
 """Suffix arrays and the removal of repeated passages against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from quarry.llm import repeated_text
@@ -73,5 +76,31 @@ def test_removed_text_equals_brute_force(spark, monkeypatch, blocks):
             assert keep + text[at:] == bytes(by_id[own].kept) and by_id[own].n_bytes == len(text)
 
 
+def test_a_common_phrase_spreads_over_all_shards(spark, monkeypatch):
+    """A phrase in made-up texts that differ around it, besides whole copies and one endless line."""
+    rng = random.Random(7)
+    phrase = "all rights reserved by us"
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    texts = [say(rng.randint(40, 90)) + phrase + say(rng.randint(40, 90)) for _ in range(300)]
+    texts += [texts[3], texts[8][20:] + say(9), "x" * 700, "x" * 300 + say(60)]
+    raw, ids = [t.encode() for t in texts], rng.sample(range(1000), len(texts))
+    for name, limit in (("BLOCK_BYTES", 6000), ("SHARD_BYTES", 6000), ("CROWDED_BYTES", 2000)):
+        monkeypatch.setattr(repeated_text, name, limit)
+    docs = spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string")
+    found = repeated_text.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(zip(ids, plain_removal(raw, ids, 50)))
+
+    blocks = [pa.table({"doc_id": ids[k::4], "text": texts[k::4], "block": [k] * len(ids[k::4])}) for k in range(4)]
+    keys = pa.concat_tables([repeated_text._send_keys(b, 50, 8) for b in blocks])
+    of = lambda table, column, k: table.filter(pc.equal(table.column(column), k))
+    shared = pa.concat_tables([repeated_text._find_shared(of(keys, "shard", k), 50, 2000) for k in range(8)])
+    sent = [repeated_text._send_segments(b, of(shared, "block", k), 50, 8) for k, b in enumerate(blocks)]
+    sizes = Counter()
+    for row in pa.concat_tables(sent).to_pylist():
+        for key, count in zip(np.frombuffer(row["keys"], "<u8").tolist(), np.frombuffer(row["counts"], "<u4").tolist()):
+            sizes[key] += count + 49
+    assert max(sizes.values()) <= 2000
+
+
 def test_no_documents(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
