@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ BLOCK_BYTES, SHARD_BYTES = 2 << 20, 8 << 20
 SORTED_BYTES = 3 << 20
 # Text of different segments with the same smallest hash, above which their passages part ways.
 CROWDED_BYTES = 1 << 20
+# The place of documents without an id: after all others.
+NO_ID = np.iinfo(np.int64).max
 
 
 class _Segments:
@@ -39,7 +42,7 @@ class _Segments:
     def __init__(self, table: pa.Table, size: int):
         self.texts = [t for b in table.to_batches() for t in raw_texts(b)]
         self.data, self.starts = joined(self.texts)
-        self.ids = table.column("doc_id").to_numpy()
+        self.ids = pc.fill_null(table.column("doc_id"), NO_ID).to_numpy()
         n = max(0, len(self.data) - size + 1)
         piece = min(PIECE_BYTES, size)
         at = np.arange(max(0, len(self.data) - piece + 1))
@@ -278,7 +281,7 @@ def _remove(docs: pa.Table, replies: pa.Table, size: int, whole_characters: bool
     if whole_characters:
         kept = [t.decode(errors="ignore").encode() for t in kept]
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return pa.table({"doc_id": segments.ids, "n_bytes": pa.array([len(t) for t in segments.texts], pa.int64()), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
+    return pa.table({"doc_id": docs.column("doc_id"), "n_bytes": pa.array([len(t) for t in segments.texts], pa.int64()), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
 
 
 def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
@@ -287,7 +290,7 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters:
     A byte is removed if it lies in a passage of ``size`` bytes that also starts in a document
     with a smaller doc_id. Texts are judged as given, as UTF-8 bytes, and ``kept`` may therefore
     break within a character, unless ``whole_characters`` drops what is left of it. ``spans`` lists the removed runs. Null text is empty; rows with
-    the same doc_id never remove text from each other.
+    the same doc_id never remove text from each other. A null doc_id counts as the largest long.
 
     Documents are dealt into blocks. Blocks first exchange the hashes of their segments, then the text of
     only those segments whose hash is in several documents, each distinct one once per block. Segments of a
@@ -297,7 +300,7 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters:
     rows = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = 1 + total // BLOCK_BYTES, 1 + total // SHARD_BYTES
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition("block")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
     limit = CROWDED_BYTES
     keys = rows.groupBy("block").applyInArrow(lambda t: _send_keys(t, size, shards), KEYS)
     shared = keys.groupBy("shard").applyInArrow(lambda t: _find_shared(t, size, limit), SHARED)

@@ -102,5 +102,12 @@ def test_a_common_phrase_spreads_over_all_shards(spark, monkeypatch):
     assert max(sizes.values()) <= 2000
 
 
+def test_documents_without_an_id_come_last(spark):
+    own, shared = "only here " * 3, "".join(map(chr, range(40, 110)))
+    rows = [(None, own + shared), (7, shared + own), (None, shared), (None, None), (9, "short")]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, bytes(r.kept).decode()) for r in found) == Counter([(None, own), (7, shared + own), (None, ""), (None, ""), (9, "short")])
+
+
 def test_no_documents(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
