@@ -23,15 +23,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates: one with the smallest id, or without any id if
+    none has one. Rows are told apart by a number, as ids may be repeated or missing."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = stored(groups.join(rows.select("row", "doc_id"), "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")).select("first.row")
+    copies = groups.select("row").join(first, "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
-    kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    found = docs.drop("text", "n_chars").join(kept, "doc_id").where(F.octet_length("text") > 0)
+    others = docs.drop("doc_id", "text", "n_chars").columns
+    found = remove_repeats(docs, whole_characters=True, keep=others).where(F.octet_length("kept") > 0)
+    found = found.withColumn("text", F.col("kept").cast("string"))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

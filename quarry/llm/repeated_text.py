@@ -9,11 +9,14 @@ by the hash of all its bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.llm.batches import joined, raw_texts, span_hashes, with_package
 from quarry.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -281,11 +284,13 @@ def _remove(docs: pa.Table, replies: pa.Table, size: int, whole_characters: bool
     if whole_characters:
         kept = [t.decode(errors="ignore").encode() for t in kept]
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return pa.table({"doc_id": docs.column("doc_id"), "n_bytes": pa.array([len(t) for t in segments.texts], pa.int64()), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
+    found = {"doc_id": docs.column("doc_id"), "n_bytes": pa.array([len(t) for t in segments.texts], pa.int64()), "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())}
+    return pa.table(found | {c: docs.column(c) for c in docs.column_names if c.startswith("other_")})
 
 
-def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_bytes, spans and kept.
+def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_bytes, spans, kept, and the columns of
+    ``docs`` that ``keep`` names.
 
     A byte is removed if it lies in a passage of ``size`` bytes that also starts in a document
     with a smaller doc_id. Texts are judged as given, as UTF-8 bytes, and ``kept`` may therefore
@@ -297,7 +302,8 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters:
     hash with over ``CROWDED_BYTES`` of text go as single passages, which spread over all shards.
     Shards sort these and answer with the earliest document of each passage.
     """
-    rows = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    others = {f"other_{k}": c for k, c in enumerate(keep)}
+    rows = with_package(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(F.col(c).alias(n) for n, c in others.items()))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shards = 1 + total // BLOCK_BYTES, 1 + total // SHARD_BYTES
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
@@ -306,8 +312,10 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_BYTES, whole_characters:
     shared = keys.groupBy("shard").applyInArrow(lambda t: _find_shared(t, size, limit), SHARED)
     segments = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: _send_segments(a, b, size, shards), SEGMENTS)
     earliest = segments.groupBy("shard").applyInArrow(lambda t: _answer(t, size), EARLIEST)
-    result = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return rows.groupBy("block").cogroup(earliest.groupBy("block")).applyInArrow(lambda a, b: _remove(a, b, size, whole_characters), result)
+    result = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    result = StructType(result.fields + [rows.schema[n] for n in others])
+    found = rows.groupBy("block").cogroup(earliest.groupBy("block")).applyInArrow(lambda a, b: _remove(a, b, size, whole_characters), result)
+    return found.withColumnsRenamed(others)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
