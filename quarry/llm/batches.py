@@ -37,12 +37,12 @@ def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array with a zero byte after each, and where each starts
+def joined(texts: list[bytes], gap: bytes = b"\0") -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one byte array with ``gap``, one byte, after each, and where each starts
     (one more entry than texts)."""
     starts = np.zeros(len(texts) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=starts[1:])
-    return np.frombuffer(b"\0".join([*texts, b""]), np.uint8), starts
+    return np.frombuffer(gap.join([*texts, b""]), np.uint8), starts
 
 
 def word_bounds(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
