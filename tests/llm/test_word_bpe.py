@@ -31,7 +31,7 @@ def test_documents_like_the_library(spark, library):
     rows = [(None if k % 90 == 5 else k // 2, t, "x", "y") for k, t in enumerate(texts)]  # repeated and missing ids
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded string").repartition(6)
     found = encode_documents(docs, decode=True).collect()
-    assert sorted(map(repr, map(tuple, found))) == sorted(repr((k, n, bytearray(ids), back)) for k, t, *_ in rows for n, ids, back in [expected(library, t)])
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr((k, n, ids, back)) for k, t, *_ in rows for n, ids, back in [expected(library, t)])
     assert encode_documents(docs.where("false")).collect() == []
 
 
