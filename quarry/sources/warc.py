@@ -11,12 +11,19 @@ stream.
 
 The output has the columns of the crawl record table plus ``error``: NULL
 for a well-formed record, else the first broken reader limit
-('warc_header_size', 'http_header_size', 'uri'), 'content_length' or
-'truncated'; and ``block_sha1``, the digest of the record's block as it is in
+('warc_header_size', 'http_header_size', 'uri'), 'content_length',
+'truncated' or 'damaged'; and ``block_sha1``, the digest of the record's block as it is in
 the archive, to compare with the declared ``block_digest``. (The block can't be
 rebuilt from ``http_header`` and ``payload``: the blank line between them is
 left out, and header bytes that aren't UTF-8 are replaced.)
 
+A gzip archive that is cut short, damaged in the middle or followed by stray
+bytes gives every record that can be read, and for each damaged place one row
+with an ``error``: the record it lies in, as far as that can be read, or a row
+without any record. Reading goes on at the next member that starts a record.
+(A member's checksum comes last: where many records share one member, altered
+bytes that can still be decompressed show only in their records' digests.)
+
 SequenceFiles holding one record per ``Text`` value are read with
 :func:`read_sequencefiles`; Hadoop splits them at sync marks, so each record
 is read once even when a file spans several splits.
@@ -26,7 +33,6 @@ from __future__ import annotations
 
 import base64
 import glob as _glob
-import gzip
 import hashlib
 import io
 import re
@@ -39,6 +45,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from quarry.functions.web import URI_BAD_CHAR
 from quarry.session import local_path
+from quarry.sources.gzip_members import GzipMembers
 
 WARC_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("record_offset", T.LongType()),
@@ -94,7 +101,7 @@ def _http_fields(header: bytes) -> tuple[int | None, str | None]:
 
 def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
                warc_header_bytes: int, include_payload: bool = True, error: str | None = None,
-               limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES)) -> tuple:
+               limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES), digest: bool = True) -> tuple:
     """One output row from a parsed WARC header and its content block.
 
     ``limits`` are the largest WARC header and HTTP header, in bytes, that
@@ -120,17 +127,18 @@ def record_row(file: str, offset: int, headers: dict[str, str], block: bytes,
             _parse_date(headers.get("warc-date")), headers.get("warc-ip-address"), content_type,
             status, len(payload), http_header, payload if include_payload else None,
             headers.get("warc-block-digest"), headers.get("warc-payload-digest"),
-            "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode(), error)
+            "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode() if digest else None, error)
 
 
 def iter_records(stream, file: str, include_payload: bool = True,
-                 limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES)):
-    """Yield one row per record of a decompressed WARC byte stream.
+                 limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES),
+                 digest: bool = True, offset: int = 0):
+    """Yield one row per record of a decompressed WARC byte stream, which starts at ``offset``.
 
     A record without a usable ``Content-Length`` is returned empty and flagged, and
     reading goes on at the next line that starts a record.
     """
-    offset, lost = 0, False
+    lost = False
     while True:
         line = stream.readline()
         if lost and line and not _RECORD_START.match(line):
@@ -149,7 +157,7 @@ def iter_records(stream, file: str, include_payload: bool = True,
         while True:
             h = stream.readline()
             if not h:
-                yield record_row(file, start, headers, b"", header_bytes, include_payload, "truncated", limits)
+                yield record_row(file, start, headers, b"", header_bytes, include_payload, "truncated", limits, digest)
                 return
             offset += len(h)
             header_bytes += len(h)
@@ -162,15 +170,15 @@ def iter_records(stream, file: str, include_payload: bool = True,
             if length < 0:
                 raise ValueError(length)
         except ValueError:
-            yield record_row(file, start, headers, b"", header_bytes, include_payload, "content_length", limits)
+            yield record_row(file, start, headers, b"", header_bytes, include_payload, "content_length", limits, digest)
             lost = True
             continue
         block = stream.read(length)
         offset += len(block)
         if len(block) < length:
-            yield record_row(file, start, headers, block, header_bytes, include_payload, "truncated", limits)
+            yield record_row(file, start, headers, block, header_bytes, include_payload, "truncated", limits, digest)
             return
-        yield record_row(file, start, headers, block, header_bytes, include_payload, None, limits)
+        yield record_row(file, start, headers, block, header_bytes, include_payload, None, limits, digest)
 
 
 def parse_single(data: bytes, file: str, offset: int) -> tuple:
@@ -203,36 +211,38 @@ def open_archive(path: str):
     if "://" in path and not path.startswith("file:"):
         import pyarrow.fs as pafs
         fs, inner = pafs.FileSystem.from_uri(path)
-        raw = fs.open_input_stream(inner)
+        raw = io.BufferedReader(fs.open_input_file(inner))
     else:
         raw = open(local_path(path), "rb")
-    head = raw.read(2)
-    rest = io.BufferedReader(_Prefixed(head, raw))
-    return gzip.GzipFile(fileobj=rest) if head == b"\x1f\x8b" else rest
-
-
-class _Prefixed(io.RawIOBase):
-    """A raw stream that first returns already-read bytes, then the rest."""
-
-    def __init__(self, prefix: bytes, raw):
-        self._prefix, self._raw = prefix, raw
+    head = raw.read(5)
+    raw.seek(0)
+    packed = head[:2] == b"\x1f\x8b" or path.endswith(".gz") and head != b"WARC/"  # its very first bytes may be damaged
+    return GzipMembers(raw) if packed else raw
 
-    def readable(self) -> bool:
-        return True
 
-    def readinto(self, b) -> int:
-        if self._prefix:
-            n = min(len(b), len(self._prefix))
-            b[:n] = self._prefix[:n]
-            self._prefix = self._prefix[n:]
-            return n
-        data = self._raw.read(len(b))
-        b[:len(data)] = data
-        return len(data)
-
-    def close(self) -> None:
-        self._raw.close()
-        super().close()
+def archive_records(path: str, include_payload: bool = True,
+                    limits: tuple[int, int] = (WARC_HEADER_MAX_BYTES, HTTP_HEADER_MAX_BYTES), digest: bool = True):
+    """Yield one row per record of an archive file, and one flagged row per damaged place."""
+    with open_archive(path) as stream:
+        while True:
+            held: list[tuple] = []  # the latest two rows
+            for row in iter_records(stream, path, include_payload, limits, digest, stream.tell()):
+                held.append(row)
+                if len(held) > 2:
+                    yield held.pop(0)
+            if not getattr(stream, "damaged", False):
+                yield from held
+                return
+            hit = [row for row in held if row[1] >= stream.began]  # from the damaged member
+            yield from held[:len(held) - len(hit)]
+            if not hit:
+                hit = [record_row(path, stream.tell(), {}, b"", 0, include_payload, None, limits, digest)]
+            elif len(hit) == 2 and hit[1][2:4] == (None, None):  # no record, but what the one before it should have held
+                hit.pop()
+            yield from hit[:-1]
+            yield (*hit[-1][:-1], hit[-1][-1] or "damaged")
+            if not stream.resume(b"WARC/"):
+                return
 
 
 def expand_uri(pattern: str) -> list[str]:
@@ -271,6 +281,7 @@ class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.pattern = options.get("path", "")
         self.include_payload = options.get("include_payload", "true").lower() != "false"
+        self.include_digest = options.get("include_digest", "true").lower() != "false"
         self.limits = (int(options.get("warc_header_max_bytes", WARC_HEADER_MAX_BYTES)),
                        int(options.get("http_header_max_bytes", HTTP_HEADER_MAX_BYTES)))
 
@@ -300,21 +311,20 @@ class WarcReader(DataSourceReader):
 
         rows: list[tuple] = []
         size = 0
-        with open_archive(partition.path) as stream:
-            for row in iter_records(stream, partition.path, self.include_payload, self.limits):
-                rows.append(row)
-                size += row[9]  # payload_length
-                if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
-                    yield batch(rows)
-                    rows, size = [], 0
+        for row in archive_records(partition.path, self.include_payload, self.limits, self.include_digest):
+            rows.append(row)
+            size += row[9]  # payload_length
+            if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                yield batch(rows)
+                rows, size = [], 0
         if rows:
             yield batch(rows)
 
 
 class WarcDataSource(DataSource):
-    """``format("warc")``: options ``path`` (a glob), ``include_payload``, and the
-    limits ``warc_header_max_bytes`` (default 8192) and ``http_header_max_bytes``
-    (default 32768) beyond which a record's ``error`` is set."""
+    """``format("warc")``: options ``path`` (a glob), ``include_payload``,
+    ``include_digest`` (false saves hashing every block), and the limits
+    ``warc_header_max_bytes`` (default 8192) and ``http_header_max_bytes`` (default 32768) beyond which a record's ``error`` is set."""
 
     @classmethod
     def name(cls) -> str:
@@ -336,10 +346,11 @@ def register(spark: SparkSession) -> None:
 
 def warc_scan(spark: SparkSession, pattern: str, include_payload: bool = True,
               warc_header_max_bytes: int = WARC_HEADER_MAX_BYTES,
-              http_header_max_bytes: int = HTTP_HEADER_MAX_BYTES) -> DataFrame:
+              http_header_max_bytes: int = HTTP_HEADER_MAX_BYTES, include_digest: bool = True) -> DataFrame:
     """Records of every archive file matching ``pattern``, one task per file."""
     register(spark)
     return (spark.read.format("warc").option("include_payload", str(include_payload).lower())
+            .option("include_digest", str(include_digest).lower())
             .option("warc_header_max_bytes", warc_header_max_bytes)
             .option("http_header_max_bytes", http_header_max_bytes)
             .load(pattern))
