@@ -18,15 +18,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import web
 from quarry.functions.punycode import ascii_host, unicode_host
-from quarry.session import BROADCAST_MAX_ROWS, bounded_broadcast, shared_dir
+from quarry.session import bounded_broadcast, stored
+from quarry.sources.places import MAX_BITMAPS, PLACE, with_places, without_rows
 
 KEY = ["file", "record_offset"]
+# Copied keys, each with the path of its archive, that are broadcast to find the rows to drop.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
@@ -34,29 +36,19 @@ def distinct_records(records: DataFrame, *cols: str) -> DataFrame:
     return records.select(*KEY, *cols).dropDuplicates(KEY)
 
 
-def drop_copies(records: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def drop_copies(records: DataFrame, max_bitmaps: int = MAX_BITMAPS) -> DataFrame:
     """``records`` with one row per ``(file, record_offset)``, read once and without a shuffle of page text.
 
-    Used where rows carry page text. A first pass over the keys finds those
-    that occur more than once and chooses one stored row of each, by its place
-    in the table's files. The other rows are dropped by broadcast joins with
-    the copied keys, in as many parts as keep each below
-    ``max_broadcast_rows``. Rows that don't come from files have no place;
-    they are de-duplicated by a shuffle.
+    Used where rows carry page text. A first pass over the keys chooses one
+    stored row of every key; the others are dropped by their place in the
+    table's files (:func:`quarry.sources.places.without_rows`), which takes
+    bounded memory however many they are.
     """
-    shared_dir(records.sparkSession)
-    try:
-        placed = records.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    except AnalysisException:
-        return records.dropDuplicates(KEY)
-    copied = (placed.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("_place").alias("_kept"))
-              .where("n > 1").drop("n").checkpoint(eager=True))
-    parts = -(-copied.count() // max_broadcast_rows)
-    for i in range(parts):
-        part = copied.where(F.pmod(F.xxhash64(*KEY), F.lit(parts)) == i)
-        placed = (placed.join(F.broadcast(part), KEY, "left")
-                  .where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_place"))).drop("_kept"))
-    return placed.drop("_place")
+    placed = with_places(records)
+    places = placed.select(*KEY, F.struct(*PLACE).alias("place"))
+    copied = stored(places.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("place").alias("kept")).where("n > 1"), "copied-keys")
+    dropped = places.join(bounded_broadcast(copied, MAX_BROADCAST_KEYS), KEY).where("place != kept")
+    return without_rows(placed, dropped.select("place.*"), max_bitmaps)
 
 
 # ---------------------------------------------------------------- dimension

@@ -16,6 +16,7 @@ from quarry.functions.punycode import decode_label, encode_label
 from quarry.operators import crawl
 from quarry.plans import crawl as crawl_jobs
 from quarry.plans.site_flags import canonical_sites
+from quarry.sources import places
 from quarry.sources.tables import CRAWL_RECORDS, read_table
 
 LINK_CASES = {
@@ -347,11 +348,26 @@ def test_canonical_sites_merge_spellings(spark, tmp_path):
     assert got == {"a.nl": ("nl", "Netherlands", 5, 5, True), "пример.рф": ("рф", "", 2, 2, False)}
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1, 3, 1000])
-def test_copies_are_dropped_in_one_read_without_a_shuffle_of_pages(spark, tmp_path, max_broadcast_rows):
+def test_copies_are_dropped_in_one_read_without_a_shuffle_of_pages(spark, tmp_path):
     rows = [page(i, f"http://s{i}.nl/", f"<p>{i}</p>") for i in range(20)]
     records(spark, rows + rows[:7] + rows[:3]).repartition(4).write.parquet(str(tmp_path / "crawl_records.parquet"))
-    kept = crawl.drop_copies(read_table(spark, str(tmp_path), "crawl_records"), max_broadcast_rows)
+    kept = crawl.drop_copies(read_table(spark, str(tmp_path), "crawl_records"))
     assert sorted(r.record_offset for r in kept.collect()) == list(range(20))
     plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1 and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("payload" in scan for scan in scans) == 1 and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("max_bitmaps", [1, 3, 1000])
+def test_a_table_listed_twice_in_full(spark, tmp_path, monkeypatch, max_bitmaps):
+    """Copies in many files and blocks, dropped in as many passes as the bound on broadcasts asks for."""
+    monkeypatch.setattr(places, "BITMAP_ROWS", 16)
+    rows = [page(i, f"http://s{i}.nl/", f"<p>{i}</p>") for i in range(150)]
+    once = records(spark, rows).repartition(3)
+    path = str(tmp_path / "crawl_records.parquet")
+    once.write.parquet(path)
+    once.union(records(spark, rows[:9])).repartition(2).write.mode("append").parquet(path)
+    table = read_table(spark, str(tmp_path), "crawl_records")
+    kept = crawl.drop_copies(table, max_bitmaps)
+    assert kept.schema == table.schema
+    assert sorted((r.record_offset, r.url) for r in kept.collect()) == sorted((r.record_offset, r.url) for r in once.collect())
