@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import stored
+from quarry.session import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from quarry.llm.batches import SMALL_SLICE_BYTES, joined, lowered, raw_texts, slices, span_hashes, stored, with_package, word_bounds
-from quarry.session import table_path
+from quarry.llm.batches import SMALL_SLICE_BYTES, joined, lowered, raw_texts, slices, span_hashes, with_package, word_bounds
+from quarry.session import stored, table_path
 
 WINDOW_WORDS = 10
 # Benchmark text (bytes) whose windows are broadcast at once.
@@ -64,7 +64,7 @@ class BenchmarkWindows:
             at = np.flatnonzero(words.inside(n) & (sizes[words.text[: max(0, len(words.hash) - n + 1)]] == n))
             keys, owner = words.windows(n)[at], defaultdict(dict)
             for key, k in zip(keys.tolist(), at.tolist()):
-                owner[key].setdefault(words.spelled(k, n), set()).add(items[words.text[k]][0])
+                owner[key].setdefault(words.spelled(k, n), set()).update(x for x in items[words.text[k]][:1] if x is not None)
             known = np.array(sorted(owner), np.uint64)
             likely = np.zeros(1 << 20, bool)
             likely[known >> np.uint64(44)] = True
@@ -79,7 +79,7 @@ class BenchmarkWindows:
             slot = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
             same = (known[slot] == keys[at]) & words.inside(n)[at]
             for k, s in zip(at[same].tolist(), slot[same].tolist()):
-                if items := owners[s].get(words.spelled(k, n)):
+                if (items := owners[s].get(words.spelled(k, n))) is not None:
                     edge[k] += 1
                     edge[k + n] -= 1
                     found[int(words.text[k])] |= items
@@ -112,7 +112,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     hit_items (ids, as strings, of the items with a window in the document).
 
     A-Z is lower-cased; punctuation and white space only separate words. An item of fewer
-    words than a window is one window. Null text and items without words give no hits;
+    words than a window is one window. Null text and items without words give no hits; items
+    without an id mark words as hit but can't be listed in hit_items;
     columns of ``docs`` named like the new ones are replaced. ``keep`` names the columns of
     ``docs`` to return (default: all).
 
@@ -121,7 +122,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     """
     added = StructType().add("n_words", LongType()).add("hit_words", ArrayType(IntegerType())).add("hit_items", ArrayType(StringType()))
     docs = with_package(docs).drop(*added.names)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).dropna(subset=["text"])
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BROADCAST_BYTES
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()

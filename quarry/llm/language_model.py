@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import NOT_SPACE, held_out, joined, lowered, raw_texts, slices, span_hashes, stored, with_package, word_bounds
-from quarry.session import table_path
+from quarry.llm.batches import NOT_SPACE, held_out, joined, lowered, raw_texts, slices, span_hashes, with_package, word_bounds
+from quarry.session import stored, table_path
 
 CLASSES = MEMBERS = 16
 CONTEXTS = 1024

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import SMALL_SLICE_BYTES, slices, stored, with_package
+from quarry.llm.batches import SMALL_SLICE_BYTES, slices, with_package
 from quarry.llm.tokens import encoder, read_tokenizer
-from quarry.session import table_path
+from quarry.session import stored, table_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from quarry.llm.batches import SMALL_SLICE_BYTES, raw_texts, slices, stored, with_package
+from quarry.llm.batches import SMALL_SLICE_BYTES, raw_texts, slices, with_package
 from quarry.llm.components import connected_components
-from quarry.session import table_path
+from quarry.session import stored, table_path
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -43,13 +45,15 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 def _fingerprints(batches, shingle):
     for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         values = np.array([fingerprint(t, shingle) for t in raw_texts(batch)], np.uint64)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "bits"])
+        names = batch.schema.names[:-1]
+        yield pa.record_batch([*batch.columns[:-1], pa.array(values.view(np.int64))], [*names, "bits"])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id, bits (the fingerprint as a signed long). Null text counts as empty."""
-    rows = with_package(docs).select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle), "doc_id long, bits long")
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, the columns ``keep``, bits (the fingerprint as a signed long). Null text counts as empty."""
+    rows = with_package(docs).select(F.col("doc_id").cast("long"), *keep, "text")
+    schema = StructType(rows.schema.fields[:-1]).add("bits", LongType())
+    return rows.mapInArrow(lambda batches: _fingerprints(batches, shingle), schema)
 
 
 def _signed(mask: int) -> int:
@@ -87,21 +91,22 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     return compared.union(met)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per document: doc_id, bits, component_id (the smallest doc_id reachable over links).
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, the columns ``keep``, bits, component_id (the smallest doc_id reachable over
+    links) and component_bits (a fingerprint that stands for the group, also where ids are missing).
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits. Equal
     fingerprints are one node, so a large group of copies costs one row. Rows repeated in
     ``docs`` are repeated in the result; an empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    prints = stored(fingerprints(docs, shingle, keep), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     roots = connected_components(close_fingerprints(distinct.select("bits"), max_distance))
     grouped = distinct.join(roots, distinct.bits == roots.node, "left").select("bits", "first_doc", F.coalesce("root", "bits").alias("root"))
     grouped = stored(grouped, "components")
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    members = stored(grouped.join(smallest, "root").select("bits", "component_id"), "members")
-    return prints.join(members, "bits").select("doc_id", "bits", "component_id")
+    members = stored(grouped.join(smallest, "root").select("bits", "component_id", F.col("root").alias("component_bits")), "members")
+    return prints.join(members, "bits").select("doc_id", *keep, "bits", "component_id", "component_bits")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

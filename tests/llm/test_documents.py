@@ -130,7 +130,7 @@ def plain_hits(text, items, size=10):
         for k in range(len(words) - n + 1):
             if tuple(words[k : k + n]) in windows:
                 hit |= {*range(k, k + n)}
-                found.add(str(name))
+                found |= {str(name)} - {"None"}  # items without an id can't be listed
     return len(words), sorted(hit), sorted(found)
 
 
@@ -143,8 +143,7 @@ def test_benchmark_hits_equal_a_plain_search(spark, monkeypatch, limit):
     items = [(k, t) for k, t in enumerate([*cut, cut[0], "a b", "", None, "...", texts[20], "no such passage here"])] + [(None, "a"), (3, cut[2])]
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = {r.doc_id: (r.n_words, r.hit_words, r.hit_items) for r in decontamination.find_benchmark(documents(spark, texts), bench).collect()}
-    known = [(a, b) for a, b in items if a is not None]
-    assert found == {k: plain_hits(t, known) for k, t in enumerate(texts)}
+    assert found == {k: plain_hits(t, items) for k, t in enumerate(texts)}
 
 
 def test_passages_or_documents_are_removed(spark):

@@ -40,3 +40,27 @@ def test_repeated_text_is_cut_row_by_row(spark):
     found = corpus_pipeline.cut_repeated_text(spark, docs, "")
     assert found.columns == docs.columns
     assert kept(found) == Counter([(5, a), (5, a), (5, b), (7, c), (None, d), (None, d)])
+
+
+def test_stages_that_drop_documents_keep_every_column(spark, tmp_path):
+    """Columns named like those that the operators add come through untouched."""
+    rows = [(k, t, "en", "mine", 1.5, ["w"]) for k, t in enumerate([*invented(3), None, "", " 12 34 !", "one two three four"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string, score double, hit_words array<string>")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert found.schema == docs.schema and sorted(found.collect()) == sorted(r for r in docs.collect() if r.doc_id not in (3, 4, 5))
+    items = [(None, rows[1][1]), ("short", "Two, three"), ("null", None)]  # made-up benchmark items, one without an id
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert found.schema == docs.schema and sorted(r.doc_id for r in found.collect()) == [0, 2, 3, 4, 5]
+
+
+def test_run_packs_what_is_left(spark, tmp_path):
+    a, b, c, d = invented(4)
+    texts = [(1, a), (1, a), (2, a + " end"), (3, b), (None, c), (None, c), (4, None), (5, ""), (6, d)]
+    docs = spark.createDataFrame([(k, t, "en", "x", "y") for k, t in texts], "doc_id long, text string, lang string, ids string, score string")
+    docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("q", d)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(map(str, {r.doc_id for r in packed})) == ["1", "2", "3", "None"]
+    docs.where("false").write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
