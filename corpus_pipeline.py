@@ -1,36 +1,38 @@
 """Clean a table of documents and pack it for training, stage by stage.
 
 Each stage takes (spark, docs, tables_dir), works on all that the stage before kept, and returns
-the columns of the documents; the last returns packed pieces. Between stages the rows are
-written as Parquet to the shared folder, so a lost executor costs no more than its own tasks.
+the columns of the documents, whatever their names; the last returns packed pieces. Between stages
+the rows are written as Parquet to the shared folder, so a lost executor costs no more than its own
+tasks. Stages that drop whole documents send only texts to Python and mark the rows to drop, so
+no text is shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import stored
-from quarry.llm.decontamination import decontaminate
+from quarry.llm.decontamination import find_benchmark
 from quarry.llm.language import UNKNOWN, identify_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.repeated_text import remove_repeats
 from quarry.llm.simhash import near_duplicates
-from quarry.session import table_path
+from quarry.session import stored, table_path
+from quarry.sources.places import PLACE, with_places, without_rows
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without text or without a letter."""
-    return identify_languages(docs, docs).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    placed = with_places(docs)
+    found = identify_languages(placed.select(*PLACE, "text"), docs, keep=PLACE)
+    return without_rows(placed, found.where(F.col("lang_pred") == UNKNOWN).select(PLACE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: one with the smallest id, or without any id if
-    none has one. Rows are told apart by a number, as ids may be repeated or missing."""
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
-    groups = stored(groups.join(rows.select("row", "doc_id"), "row"), "groups")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")).select("first.row")
-    copies = groups.select("row").join(first, "row", "left_anti")
-    return rows.join(copies, "row", "left_anti").select(docs.columns)
+    none has one. Rows are told apart by their place, as ids may be repeated or missing."""
+    placed = with_places(docs)
+    groups = stored(near_duplicates(placed, keep=PLACE), "groups")
+    first = groups.groupBy("component_bits").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", *PLACE)).alias("first"))
+    return without_rows(placed, groups.join(first.select("first.*"), PLACE, "left_anti").select(PLACE))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return decontaminate(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    placed = with_places(docs)
+    found = find_benchmark(placed.select(*PLACE, "text"), spark.read.parquet(table_path(tables_dir, "benchmark")), keep=PLACE)
+    return without_rows(placed, found.where(F.size("hit_words") > 0).select(PLACE))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
