@@ -30,6 +30,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # the worker lives on, and other tasks need the memory
 
 
 def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -94,8 +95,10 @@ def lowered(data: np.ndarray) -> np.ndarray:
 
 
 def with_package(df: DataFrame) -> DataFrame:
-    """``df`` itself, after making this package importable on the executors."""
+    """``df`` itself, after making this package importable on the executors, and bounding
+    the batches in which rows go there by bytes, as rows may hold long texts."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
     return df
 
 
