@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import first_keyword, tokens
+from quarry.session import stored
 
 DEFAULT_KEYWORDS = ("orlan", "mirela")
 
@@ -76,3 +77,22 @@ def variant_totals(counts: DataFrame, terms: Sequence[str] = DEFAULT_KEYWORDS) -
         F.struct(F.lit(t).alias("term"), F.col(f"t{i}").cast("bigint").alias("n"))
         for i, t in enumerate(terms)]))
     return totals.select(stack.alias("s")).select("s.term", "s.n")
+
+
+def collocations(lines: DataFrame, min_count: int = 5, text: str = "value") -> DataFrame:
+    """``first, second, n, lift``: words that follow each other within a line more often than by chance.
+
+    ``lift`` is how many times as often as if words were put in random order; pairs with a lift of 1
+    or less, or found fewer than ``min_count`` times, are left out. Lines are read once: everything is
+    computed from the counted pairs, which grow with the vocabulary and not with the text.
+    """
+    words = tokens(text)
+    both = F.arrays_zip(F.slice("t", 1, F.size("t") - 1).alias("first"), F.slice("t", 2, F.size("t") - 1).alias("second"))
+    pairs = lines.select(words.alias("t")).where(F.size("t") > 1).select(F.inline(both))
+    pairs = stored(pairs.groupBy("first", "second").agg(F.count("*").alias("n")), "word-pairs")
+    total = F.lit(float(pairs.agg(F.sum("n")).first()[0] or 0))
+    by_first = pairs.groupBy("first").agg(F.sum("n").alias("a"))
+    by_second = pairs.groupBy("second").agg(F.sum("n").alias("b"))
+    lift = F.col("n") * total / (F.col("a").cast("double") * F.col("b"))
+    return (pairs.where(F.col("n") >= min_count).join(by_first, "first").join(by_second, "second")
+            .select("first", "second", "n", lift.alias("lift")).where("lift > 1"))

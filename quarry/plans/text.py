@@ -79,3 +79,8 @@ def variant_totals(spark: SparkSession, tables_dir: str,
                    terms: Sequence[str] = text.DEFAULT_KEYWORDS) -> DataFrame:
     """Summed counts of the words containing each term."""
     return text.variant_totals(text.word_count(_lines(spark, tables_dir)), terms)
+
+
+def collocations(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Fixed phrases: neighbouring words found together more often than by chance."""
+    return text.collocations(_lines(spark, tables_dir), min_count)

@@ -27,6 +27,23 @@ def csv_scan_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     return spark.read.option("header", header).option("escape", '"').option("inferSchema", True).csv(path)
 
 
+# Every value in quotes, so that spaces, separators, quotes and line breaks are kept, and a mark for NULL.
+_EXACT = {"header": True, "quoteAll": True, "escape": '"', "nullValue": "\x01NULL", "emptyValue": "", "multiLine": True, "lineSep": "\n",
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1}
+
+
+def write_exact_csv(table: DataFrame, path: str) -> None:
+    """Write CSV files with a header from which :func:`read_exact_csv` gets back every value as it was."""
+    table.write.options(**_EXACT).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The files of :func:`write_exact_csv`, every column as text, named by the header.
+
+    NULL and empty text stay apart, and values may hold line breaks; each file is therefore read by one task."""
+    return spark.read.options(**_EXACT).csv(path)
+
+
 def address_export(spark: SparkSession, path: str) -> DataFrame:
     """The address export as CSV, every column text, ``adres_id`` as a number."""
     return csv_scan(spark, path, all_text(ADDRESSES)).withColumn("adres_id", F.col("adres_id").cast("bigint"))
