@@ -30,9 +30,9 @@ FREQUENT_WORDS = 1 << 18
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, with an end mark after each text, and the number of tokens per text."""
-    data, starts = joined(texts)
+    data, starts = joined(texts, b"\n")
     data = lowered(data)
-    first, end = word_bounds(data, NOT_SPACE & (np.arange(256) > 0))
+    first, end = word_bounds(data, NOT_SPACE)
     counts = np.bincount(np.searchsorted(starts, first, "right") - 1, minlength=len(texts))
     return np.insert(span_hashes(data, first, end), np.cumsum(counts), END), counts + 1
 

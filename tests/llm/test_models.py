@@ -95,7 +95,7 @@ def test_quality_scores_separate_held_out_texts(spark):
 def test_word_scores_equal_plain_counts(spark, monkeypatch, frequent):
     """However many words are counted by the join instead of the broadcast table."""
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
-    texts = [None, "", "New", *invented(6, "abcD", 30), *invented(7, "xyz", 4)]
+    texts = [None, "", "New", "a\0b \0 \0\0 end\0", *invented(6, "abcD", 30), *invented(7, "xyz", 4)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 30")).collect()}
     split = [[*(t or "").lower().split(), "<end>"] for t in texts]
