@@ -103,39 +103,74 @@ def plan_patterns(demand: np.ndarray, max_turns: int = 20_000) -> list[tuple[np.
     return plan
 
 
-def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` (doc_id, start, length and any others) with sequence_id and offset.
+def bundle_sizes(size: int, classes: int) -> np.ndarray:
+    """For pieces of each length from 1 to ``size``, how many to round up together: of 1 to 8,
+    the fewest that bring the most pieces into a sequence."""
+    together = np.arange(1, 9)
+    units = -(-np.arange(1, size + 1)[:, None] * together * classes // size)
+    return together[np.argmax(together * (classes // units), axis=1)]
+
+
+def plan_slots(counts: dict[int, int], size: int) -> list[tuple]:
+    """Where the ``counts[length]`` pieces of each length go.
 
-    Only the histogram of lengths, at most ``CLASSES`` rows, comes to the driver. Within each
-    length class pieces are ranked in hashed buckets, so a very common length is ranked by
-    many tasks; the rank then says which copy of which pattern a piece goes to.
+    Pieces of one length are ranked from 0. A slot is (length, low, high, together, skipped, each,
+    first): the pieces with ranks from ``low`` up to ``high``, in bundles of ``together``, continue
+    a row of bundles of which ``skipped`` came before; sequence ``first`` and those after it take
+    ``each`` of the row. Bundling keeps rounding from padding sequences of very short pieces.
     """
-    spark = pieces.sparkSession
     classes = min(CLASSES, size)
-    pieces = pieces.withColumn("class", F.ceil(F.col("length") * classes / size).cast("int"))
-    histogram = {r["class"]: r["count"] for r in pieces.groupBy("class").count().collect()}
-    demand = np.array([histogram.get(k + 1, 0) for k in range(classes)])
+    bundles = bundle_sizes(size, classes)
+    demand = np.zeros(classes, np.int64)
+    waiting: list[list[list[int]]] = [[] for _ in range(classes)]
+    for length, n in sorted(counts.items()):
+        most = int(bundles[length - 1])
+        for low, together, number in ((0, most, n // most), (n - n % most, 1, n % most)):
+            if number:
+                k = -(-together * length * classes // size) - 1
+                demand[k] += number
+                waiting[k].append([length, low, together, number])
     slots, first = [], 0
-    taken = np.zeros(classes, np.int64)
     for pattern, times in plan_patterns(demand):
         for k in np.flatnonzero(pattern).tolist():
-            n = int(pattern[k]) * times
-            slots.append((k + 1, int(taken[k]), int(taken[k]) + n, int(pattern[k]), first))
-            taken[k] += n
+            each, skipped = int(pattern[k]), 0
+            while skipped < each * times:
+                length, low, together, number = kind = waiting[k][-1]
+                taken = min(number, each * times - skipped)
+                high = low + taken * together
+                slots.append((length, low, high, together, skipped, each, first))
+                skipped += taken
+                kind[1], kind[3] = high, number - taken
+                if not kind[3]:
+                    waiting[k].pop()
         first += times
-    slots = spark.createDataFrame(slots, "class int, low long, high long, each long, first long")
-
-    buckets = math.isqrt(int(demand.sum())) + 1
-    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
-    before = Window.partitionBy("class").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = pieces.groupBy("class", "bucket").count().select("class", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("class", "bucket").orderBy("doc_id", "start"))
-    ranked = pieces.withColumn("within", within).join(counts, ["class", "bucket"]).withColumn("rank", F.col("before") + F.col("within") - 1)
-    matched = ranked.join(F.broadcast(slots), (ranked["class"] == slots["class"]) & F.col("rank").between(F.col("low"), F.col("high") - 1)).drop(slots["class"])
-    placed = matched.withColumn("sequence_id", F.col("first") + F.expr("(rank - low) div each"))
-    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    return slots
+
+
+def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` (doc_id, start, length, ids_crc32 and any others) with sequence_id and offset.
+
+    Only the number of pieces of each length, at most ``size`` rows, comes to the driver. Pieces of
+    one length are ranked in hashed buckets, so a very common length is ranked by many tasks; the
+    rank then says which copy of which pattern a piece goes to. Pieces of documents that share an
+    id are ranked by their contents, so a task that runs again ranks them the same.
+    """
+    spark = pieces.sparkSession
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    slots = spark.createDataFrame(plan_slots(counts, size), "length long, low long, high long, together long, skipped long, each long, first long")
+
+    key = ["doc_id", "start", "ids_crc32"]
+    buckets = math.isqrt(max(counts.values(), default=0)) + 1
+    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = pieces.groupBy("length", "bucket").count().select("length", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*key))
+    ranked = pieces.withColumn("within", within).join(ahead, ["length", "bucket"]).withColumn("rank", F.col("before") + F.col("within") - 1)
+    matched = ranked.join(F.broadcast(slots), (ranked["length"] == slots["length"]) & F.col("rank").between(F.col("low"), F.col("high") - 1)).drop(slots["length"])
+    placed = matched.withColumn("sequence_id", F.expr("first + ((rank - low) div together + skipped) div each"))
+    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-    return placed.drop("class", "bucket", "within", "before", "rank", "low", "high", "each", "first")
+    return placed.drop("bucket", "within", "before", "rank", "low", "high", "together", "skipped", "each", "first")
 
 
 def pack_documents(docs: DataFrame, size: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None, end_id: int = END_ID) -> DataFrame:

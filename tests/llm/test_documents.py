@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import components, decontamination, packing, simhash, token_files, tokens
@@ -224,6 +225,26 @@ def test_planned_patterns_use_every_piece_and_few_sequences():
     assert packing.plan_patterns(np.zeros(16, int)) == []
 
 
+@pytest.mark.parametrize("lengths, padding", [((9,), 0.03), ((30,), 0.03), ((1, 2), 0.03), ((*range(5, 31), 2048), 0.03), ((65, 100), 0.04)])
+def test_short_pieces_leave_little_padding(lengths, padding):
+    counts = {n: 30_000 + 7 * n for n in lengths}
+    filled, seen = Counter(), Counter()
+    for length, low, high, together, skipped, each, first in sorted(packing.plan_slots(counts, 2048)):
+        assert low == seen[length]  # every rank of a length has one slot
+        seen[length] = high
+        ranks = np.arange(low, high)
+        for sequence, n in zip(*np.unique(first + ((ranks - low) // together + skipped) // each, return_counts=True)):
+            filled[int(sequence)] += int(n) * length
+    assert seen == counts and sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 2048
+    assert len(filled) <= (1 + padding) * sum(n * k for k, n in counts.items()) / 2048 + 5
+
+
+def test_documents_that_share_an_id_are_packed_once_each(spark):
+    docs = documents(spark, ["one text", "another text", "one text", None]).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = packing.pack_documents(docs).collect()
+    assert len(rows) == 4 and sorted(r.offset for r in rows) == [0, *np.cumsum(sorted((r.length for r in rows), reverse=True))[:-1].tolist()]
+
+
 def test_best_pattern_equals_enumeration():
     value = np.array([0.1, 0.25, 0.3, 0.55, 0.1, 0.9])
     best = max(sum(value[k] for k in c) for n in range(7) for c in itertools.combinations_with_replacement(range(6), n) if sum(k + 1 for k in c) <= 6)
