@@ -3,11 +3,15 @@ ratings, and implicit-feedback ALS recommenders (Spark MLlib)."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 # Action codes: 1 view, 2 click, 3 start application, 4 and 5 further
 # application steps, 6 application finished. Views count as clicks and all
 # intermediate steps as a started application.
@@ -86,12 +90,12 @@ def sum_ratings(clicks: DataFrame, model: StringIndexerModel) -> DataFrame:
         F.sum("ecom_action").cast("bigint").alias("ecom_action"))
 
 
-def fit_als(ratings: DataFrame, user: str, item: str, rating: str = "ecom_action") -> ALSModel:
-    """Implicit-feedback ALS on ``(user, item, rating)``; ids must fit 32 bits."""
+def fit_als(ratings: DataFrame, user: str, item: str, rating: str = "ecom_action", **params) -> ALSModel:
+    """ALS on ``(user, item, rating)`` with ``ALS_PARAMS``, but for the ``params`` given; ids must fit 32 bits."""
     data = ratings.where(F.col(rating).isNotNull()).select(
         F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
         F.col(rating).cast("float").alias(rating))
-    return ALS(userCol=user, itemCol=item, ratingCol=rating, **ALS_PARAMS).fit(data)
+    return ALS(userCol=user, itemCol=item, ratingCol=rating, **ALS_PARAMS | params).fit(data)
 
 
 def als_vacancies(train: DataFrame) -> ALSModel:
@@ -99,6 +103,33 @@ def als_vacancies(train: DataFrame) -> ALSModel:
     return fit_als(recode_actions(train), "candidate_number", "vacancy_number")
 
 
+def compare_als_settings(train: DataFrame, validation: DataFrame, settings: Sequence[Mapping[str, object]],
+                         k: int = 10) -> tuple[list[tuple[int, int]], ALSModel | None]:
+    """Fit the vacancy model once for each of ``settings`` (parameters of ALS) and score it.
+
+    Scored are the candidates who acted in training and applied in the validation
+    week. Returns, for each setting, their number and how many of them applied to
+    one of their ``k`` highest-scored vacancies, and the first model with the most hits.
+    Without a training click whose action is known there is no model.
+    """
+    ratings = stored(recode_actions(train).where("ecom_action IS NOT NULL")
+                     .select("candidate_number", "vacancy_number", "ecom_action"), "ratings")
+    if ratings.isEmpty():
+        return [(0, 0)] * len(settings), None
+    applied = stored(applications(validation).join(ratings, "candidate_number", "left_semi"), "applications")
+    users = applied.select(F.col("candidate_number").cast("int").alias("candidate_number")).distinct()
+    candidates = users.count()
+    scores, best = [], None
+    for setting in settings:
+        model = fit_als(ratings, "candidate_number", "vacancy_number", **setting)
+        top = model.recommendForUserSubset(users, k).select("candidate_number", F.explode("recommendations.vacancy_number").alias("vacancy_number"))
+        hits = top.join(applied, ["candidate_number", "vacancy_number"]).select("candidate_number").distinct().count()
+        if best is None or hits > max(h for _, h in scores):
+            best = model
+        scores.append((candidates, hits))
+    return scores, best
+
+
 def als_functions(train_ratings: DataFrame) -> ALSModel:
     """Candidates by function index on summed training ratings."""
     return fit_als(train_ratings, "candidate_number", "function_index")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from quarry.operators import clicks as ops
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
+# Settings of the vacancy model that are compared: implicit or explicit feedback, rank and regularisation.
+SETTINGS = tuple(product((True, False), (10, 20), (0.01, 0.1)))
+
 
 def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "click_train")
@@ -90,6 +96,27 @@ def fit_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/validation")
 
 
+def tune_recommender(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     settings: Sequence[tuple[bool, int, float]] = SETTINGS, k: int = 10) -> DataFrame:
+    """Compare settings (implicit, rank, reg_param) of the vacancy model on the validation week.
+
+    ``hit_rate`` is the share of ``candidates``, those who acted in training and applied
+    in the validation week, with an application among their ``k`` highest-scored
+    vacancies; NULL if there are none. The best model is saved as ``out_dir/vacancy_model``
+    and the comparison, which marks its settings, as ``out_dir/settings``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "tune_recommender")
+    params = [dict(implicitPrefs=implicit, rank=rank, regParam=reg) for implicit, rank, reg in settings]
+    scores, model = ops.compare_als_settings(_train(spark, tables_dir), _val(spark, tables_dir), params, k)
+    if model is not None:
+        model.write().overwrite().save(f"{out_dir}/vacancy_model")
+    best = max(range(len(scores)), key=lambda i: scores[i][1])
+    rows = [(*setting, n, hits / n if n else None, i == best) for i, (setting, (n, hits)) in enumerate(zip(settings, scores))]
+    table = spark.createDataFrame(rows, "implicit boolean, rank int, reg_param double, candidates bigint, hit_rate double, best boolean")
+    table.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/settings")
+    return spark.read.schema(table.schema).parquet(f"{out_dir}/settings")
+
+
 def recommend_vacancies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` vacancies per validation candidate with whether they applied."""
     model = ops.als_vacancies(_train(spark, tables_dir))

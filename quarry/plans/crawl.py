@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions import web
-from quarry.operators import crawl
+from quarry.operators import crawl, versions
 from quarry.session import fresh_dir
 from quarry.sources.sinks import write_counts, write_ordered_lines
 from quarry.sources.tables import read_table
@@ -126,6 +126,11 @@ def framework_adoption(spark: SparkSession, tables_dir: str, min_sites: int = 10
     return written
 
 
+def page_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The successive versions of every page, when each was seen and where its bytes lie."""
+    return versions.page_versions(_records(spark, tables_dir))
+
+
 def rank_by_ratio(spark: SparkSession, tables_dir: str, min_sites: int = 100) -> DataFrame:
     """Qualifying country suffixes ranked by adoption, lowest first."""
     return crawl.rank_by_ratio(crawl.framework_adoption(

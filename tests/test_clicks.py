@@ -107,3 +107,39 @@ def test_fit_recommender_saves_loadable_models(spark, sf0001, tmp_path):
     assert ALSModel.load(f"{out}/vacancy_model").rank == 10
     assert ALSModel.load(f"{out}/function_model").itemFactors.count() > 0
     assert len(StringIndexerModel.load(f"{out}/function_index").labels) > 0
+
+
+def test_tuning_keeps_the_best_model(spark, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    from quarry.plans import clicks as jobs
+
+    # Two groups of candidates, each after vacancies of its own; the validation week continues the pattern.
+    rows = [(c, 1000 + v, "f", 6 if (c + v) % 4 else 1) for c in range(40) for v in range(40) if v % 2 == c % 2 and (c * 7 + v) % 5]
+    val = [(c, 1000 + v, "f", 3) for c in range(0, 40, 3) for v in range(40) if v % 2 == c % 2 and not (c * 7 + v) % 5]
+    val += [(99, 1000, "f", 6), (1, 1001, "f", 1), (2, 1000, "f", None)]  # unknown in training; no applications
+    clicks(spark, rows + [(98, 1000, None, None)]).write.parquet(str(tmp_path / "click_train.parquet"))
+    clicks(spark, val + [(98, 1000, "f", 6)]).write.parquet(str(tmp_path / "click_val.parquet"))
+    settings = [(True, 10, 0.01), (False, 3, 0.1), (True, 2, 0.1)]
+    got = {(r.implicit, r.rank, r.reg_param): r for r in jobs.tune_recommender(spark, str(tmp_path), str(tmp_path / "out"), settings).collect()}
+    assert set(got) == set(settings) and {r.candidates for r in got.values()} == {14}
+    (best,) = [r for r in got.values() if r.best]
+    assert best.hit_rate == max(r.hit_rate for r in got.values())
+    # The saved model gives the reported hit rate when every vacancy is scored by hand.
+    model = ALSModel.load(str(tmp_path / "out" / "vacancy_model"))
+    assert model.rank == best.rank
+    users = {r.candidate_number: np.array(r.features) for r in ops.user_factors(model).collect()}
+    items = {r.vacancy_number: np.array(r.features) for r in ops.item_factors(model, "vacancy_number").collect()}
+    applied = {(c, v) for c, v, _, a in val if a in (3, 6)}
+    hits = sum(any((c, v) in applied for v in sorted(items, key=lambda v: -float(users[c] @ items[v]))[:10]) for c in range(0, 40, 3))
+    assert best.hit_rate * 14 == hits
+
+
+def test_tuning_without_clicks_or_applications(spark, tmp_path):
+    from quarry.plans import clicks as jobs
+
+    for name, train in (("none", []), ("clicks", [(1, 10, "f", 2), (2, 11, "f", 6)])):
+        clicks(spark, train).write.parquet(str(tmp_path / name / "click_train.parquet"))
+        clicks(spark, [(1, 10, "f", 1)]).write.parquet(str(tmp_path / name / "click_val.parquet"))
+        rows = jobs.tune_recommender(spark, str(tmp_path / name), settings=[(True, 2, 0.1), (False, 2, 0.1)]).collect()
+        assert [(r.candidates, r.hit_rate) for r in rows] == [(0, None)] * 2 and sum(r.best for r in rows) == 1
