@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import stored
@@ -22,6 +22,9 @@ RECODE = {1: 2, 3: 4, 5: 4}
 ALS_PARAMS = dict(implicitPrefs=True, rank=10, maxIter=5, regParam=0.01, alpha=1.0, seed=42,
                   coldStartStrategy="drop", nonnegative=False)
 
+# Candidates with more applications than this are busy: their vacancies are compared in groups, not in pairs.
+BUSY_APPLICATIONS = 1_000
+
 
 def recoded(col: str = "ecom_action") -> F.Column:
     """1 -> 2, 3 -> 4, 5 -> 4; other values (NULL included) unchanged."""
@@ -210,3 +213,66 @@ def recommendation_quality_by_group(recs: DataFrame, train: DataFrame, validatio
     """:func:`recommendation_quality` per main job function of the candidates (NULL: none known)."""
     return (_candidate_hits(recs, validation).join(main_functions(train), "candidate_number", "left")
             .groupBy("function_name").agg(*_quality(k)))
+
+
+def _first_k(rows: DataFrame, group: list[str], order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each group and their ``rank``; Spark cuts groups to ``k`` rows before it shuffles them."""
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k)
+
+
+def _by_busy_candidates(vacancies: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """``vacancy, other, shared``: for each vacancy the ``k`` that are most similar by busy candidates alone.
+
+    Vacancies with the same busy candidates differ only in their number of applicants ``n``: the
+    fewer, the more similar they are to any other. So ``k + 1`` of each such group stand for all of it (one
+    may be the vacancy itself), and vacancies with the same group and ``n`` have the same list.
+    """
+    grouped = vacancies.where(F.size("busy") >= min_shared).withColumn("group", F.sha2(F.array_join("busy", ","), 256))
+    kinds = grouped.groupBy("group", "n").agg(F.first("busy").alias("busy"))
+    members = _first_k(grouped, ["group"], ["n", "vacancy"], k + 1)
+    groups = kinds.groupBy("group").agg(F.first("busy").alias("busy")).select("group", F.explode("busy").alias("candidate"))
+    shared = (groups.join(groups.withColumnRenamed("group", "other_group"), "candidate")
+              .groupBy("group", "other_group").agg(F.count("*").alias("shared")).where(F.col("shared") >= min_shared))
+    near = (kinds.select("group", "n").join(shared, "group")
+            .join(members.select(F.col("group").alias("other_group"), F.col("vacancy").alias("other"), F.col("n").alias("other_n")), "other_group"))
+    similarity = F.col("shared") / (F.col("n") + F.col("other_n") - F.col("shared"))
+    best = _first_k(near, ["group", "n"], [similarity.desc(), "other"], k + 1)
+    return (grouped.select("vacancy", "group", "n").join(best.select("group", "n", "other", "shared"), ["group", "n"])
+            .where("vacancy != other").select("vacancy", "other", "shared"))
+
+
+def similar_vacancies(clicks: DataFrame, k: int = 10, min_shared: int = 2, busy: int = BUSY_APPLICATIONS) -> DataFrame:
+    """``vacancy_number, rank, similar_vacancy, shared, similarity``: the ``k`` vacancies that share most applicants.
+
+    ``shared`` counts the candidates who applied to both, at least ``min_shared``, and ``similarity``
+    divides it by those who applied to either. Ties go to the smaller vacancy number.
+
+    Vacancies are paired through the candidates they share, which is quadratic in a candidate's
+    applications. Those with over ``busy`` of them (agencies, scripts) make no pairs: a pair found through others counts
+    them too, and vacancies that share only busy candidates are compared in groups. The result is the same
+    for every ``busy``.
+    """
+    applied = applications(clicks).dropna().toDF("candidate", "vacancy")
+    many = applied.groupBy("candidate").agg(F.count("*").alias("made")).where(F.col("made") > busy).select("candidate", F.lit(True).alias("many"))
+    applied = stored(applied.join(many, "candidate", "left"), "applications")
+    vacancies = stored(applied.groupBy("vacancy").agg(
+        F.count("*").alias("n"), F.array_sort(F.collect_list(F.when(F.col("many"), F.col("candidate")))).alias("busy")), "vacancies")
+
+    few = applied.where("many IS NULL").select("candidate", "vacancy")
+    pairs = (few.join(few.withColumnRenamed("vacancy", "other"), "candidate").where("vacancy < other")
+             .groupBy("vacancy", "other").agg(F.count("*").alias("pair_shared")))
+    counted = (pairs.join(vacancies.select("vacancy", "busy"), "vacancy")
+               .join(vacancies.select(F.col("vacancy").alias("other"), F.col("busy").alias("other_busy")), "other")
+               .select("vacancy", "other", (F.col("pair_shared") + F.size(F.array_intersect("busy", "other_busy"))).alias("shared"))
+               .where(F.col("shared") >= min_shared))
+    both_ways = F.inline(F.array(F.struct("vacancy", "other", "shared"), F.struct(F.col("other").alias("vacancy"), F.col("vacancy").alias("other"), "shared")))
+    found = counted.select(both_ways).unionByName(_by_busy_candidates(vacancies, k, min_shared))
+    # A pair may come both ways; the count through busy candidates alone is then too small.
+    found = found.groupBy("vacancy", "other").agg(F.max("shared").alias("shared"))
+    sizes = vacancies.select("vacancy", "n")
+    scored = (found.join(sizes, "vacancy").join(sizes.toDF("other", "other_n"), "other")
+              .withColumn("similarity", F.col("shared") / (F.col("n") + F.col("other_n") - F.col("shared"))))
+    return _first_k(scored, ["vacancy"], [F.desc("similarity"), "other"], k).select(
+        F.col("vacancy").alias("vacancy_number"), F.col("rank").cast("int").alias("rank"),
+        F.col("other").alias("similar_vacancy"), F.col("shared").cast("bigint").alias("shared"), "similarity")

@@ -140,3 +140,8 @@ def recommendation_quality_by_group(spark: SparkSession, tables_dir: str, k: int
     """The same scores per group of candidates with the same main job function."""
     train, val = _train(spark, tables_dir), _val(spark, tables_dir)
     return ops.recommendation_quality_by_group(_recommend_to_applicants(train, val, k), train, val, k)
+
+
+def similar_vacancies(spark: SparkSession, tables_dir: str, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """For every vacancy the ``k`` that share most of its applicants: 'others also applied to'."""
+    return ops.similar_vacancies(_train(spark, tables_dir), k, min_shared)

@@ -143,3 +143,26 @@ def test_tuning_without_clicks_or_applications(spark, tmp_path):
         clicks(spark, [(1, 10, "f", 1)]).write.parquet(str(tmp_path / name / "click_val.parquet"))
         rows = jobs.tune_recommender(spark, str(tmp_path / name), settings=[(True, 2, 0.1), (False, 2, 0.1)]).collect()
         assert [(r.candidates, r.hit_rate) for r in rows] == [(0, None)] * 2 and sum(r.best for r in rows) == 1
+
+
+def test_similar_vacancies_for_any_number_of_busy_candidates(spark):
+    """Pairs and groups give the same lists as counting every pair."""
+    from itertools import permutations
+    from random import Random
+
+    rng = Random(5)
+    rows = [(c, v, "f", rng.choice([1, 3, 4, 5, 6, None])) for c in range(30) for v in range(40) if rng.random() < (0.9 if c < 3 else 0.12)]
+    table = clicks(spark, rows + rows[:50])
+    applied = {}
+    for c, v, _, action in rows:
+        if action in (3, 4, 5, 6):
+            applied.setdefault(v, set()).add(c)
+    scores = {}
+    for v, w in permutations(applied, 2):
+        if (n := len(applied[v] & applied[w])) >= 2:
+            scores.setdefault(v, []).append((-n / len(applied[v] | applied[w]), w, n))
+    expected = [(v, rank + 1, w, n, -s) for v in sorted(scores) for rank, (s, w, n) in enumerate(sorted(scores[v])[:4])]
+    for busy in (0, 4, 20, 1000):
+        found = sorted(tuple(r) for r in ops.similar_vacancies(table, k=4, busy=busy).collect())
+        assert found == expected, busy
+    assert ops.similar_vacancies(table.limit(0)).count() == 0
