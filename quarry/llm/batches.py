@@ -17,6 +17,8 @@ from quarry.session import ship_package
 SLICE_BYTES = 4 << 20
 # The same for passes whose arrays take up to a hundred times the text.
 SMALL_SLICE_BYTES = 1 << 20
+# Arrays with a number for each byte cover so many bytes at a time, which bounds the memory for a long text.
+STRIDE = 1 << 16
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -48,10 +50,15 @@ def joined(texts: list[bytes], gap: bytes = b"\0") -> tuple[np.ndarray, np.ndarr
 
 def word_bounds(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of bytes that ``is_word`` (a table of 256) accepts."""
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = is_word[data]
-    edge = np.diff(inside)
-    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    edges, before = [np.zeros(0, np.int64)], False
+    for at in range(0, len(data), STRIDE):
+        inside = is_word[data[at : at + STRIDE]]
+        edges.append(np.flatnonzero(np.diff(inside, prepend=before)) + at)
+        before = inside[-1]
+    if before:
+        edges.append(np.array([len(data)]))
+    found = np.concatenate(edges)
+    return found[::2].copy(), found[1::2].copy()
 
 
 # Words are runs of anything but ASCII white space.
@@ -59,17 +66,16 @@ NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_POWERS: dict[str, np.ndarray] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if "up" not in _POWERS or len(_POWERS["up"]) < n:
-        size = max(n + n // 4, SMALL_SLICE_BYTES + (1 << 16))
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-    return _POWERS["up"], _POWERS["down"]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on."""
+    steps = np.full(n, base % (1 << 64), np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+_UP, _DOWN = _powers(_BASE, STRIDE), _powers(pow(_BASE, -1, 1 << 64), STRIDE)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -80,11 +86,22 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span: equal spans have equal hashes wherever they lie."""
-    up, down = _powers(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    """A 64-bit hash of the bytes of each span: equal spans have equal hashes wherever they lie.
+    Both starts and ends must ascend."""
+    strides = len(data) // STRIDE + 1
+    up, down = (_powers(pow(_BASE, e * STRIDE, 1 << 64), strides) for e in (1, -1))
+    low, high, total = np.zeros(len(start), np.uint64), np.zeros(len(start), np.uint64), np.uint64(0)
+    for k in range(strides):
+        at = k * STRIDE
+        part = data[at : at + STRIDE]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * _UP[: len(part)], out=sums[1:])
+        sums = sums * up[k] + total
+        for places, out in ((start, low), (end, high)):
+            a, b = np.searchsorted(places, (at, at + STRIDE))
+            out[a:b] = sums[places[a:b] - at]
+        total = sums[-1]
+    return mix((high - low) * _DOWN[start % STRIDE] * down[start // STRIDE] + (end - start).astype(np.uint64))
 
 
 def lowered(data: np.ndarray) -> np.ndarray:

@@ -23,6 +23,11 @@ IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
+def _spelled(words: _Words | BenchmarkWindows, k: int, size: int) -> bytes:
+    """The words of the window that starts with word ``k``, separated by spaces."""
+    return b" ".join([words.data[a:b].tobytes() for a, b in zip(words.start[k : k + size], words.end[k : k + size])])
+
+
 class _Words:
     """The words of several texts: lower-cased bytes, where each word lies, its text and its hash."""
 
@@ -48,38 +53,45 @@ class _Words:
         n = max(0, len(self.hash) - size + 1)
         return self.text[:n] == self.text[size - 1 : size - 1 + n]
 
-    def spelled(self, k: int, size: int) -> bytes:
-        """The words of a window, separated by spaces."""
-        return b" ".join([self.data[a:b].tobytes() for a, b in zip(self.start[k : k + size], self.end[k : k + size])])
+    spelled = _spelled
 
 
 class BenchmarkWindows:
-    """Hash set of the windows of benchmark items, with their words to verify a hit by."""
+    """Hashes of the windows of benchmark items in order, and where each lies, to verify a hit by its words."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int):
+    def __init__(self, items: list[tuple[str | None, str]], size: int):
         words = _Words([text.encode() for _, text in items])
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray, list]] = {}
+        self.ids = [name for name, _ in items]
+        self.data, self.start, self.end, self.text = words.data, *(x.astype(np.int32) for x in (words.start, words.end, words.text))
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         sizes = np.minimum(words.count, size)
         for n in np.unique(sizes[sizes > 0]).tolist():
             at = np.flatnonzero(words.inside(n) & (sizes[words.text[: max(0, len(words.hash) - n + 1)]] == n))
-            keys, owner = words.windows(n)[at], defaultdict(dict)
-            for key, k in zip(keys.tolist(), at.tolist()):
-                owner[key].setdefault(words.spelled(k, n), set()).update(x for x in items[words.text[k]][:1] if x is not None)
-            known = np.array(sorted(owner), np.uint64)
+            keys = words.windows(n)[at]
+            order = np.lexsort((words.text[at], keys))
+            keys, at = keys[order], at[order]
+            new = (np.diff(keys, prepend=~keys[:1]) != 0) | (np.diff(words.text[at], prepend=-1) != 0)  # once for each item
             likely = np.zeros(1 << 20, bool)
-            likely[known >> np.uint64(44)] = True
-            self.by_size[n] = known, likely, [owner[k] for k in known.tolist()]
+            likely[keys >> np.uint64(44)] = True
+            self.by_size[n] = keys[new], likely, at[new].astype(np.int32)
+
+    spelled = _spelled
 
     def hits(self, words: _Words) -> tuple[np.ndarray, dict[int, set[str]]]:
         """Which words lie in a benchmark window, and the items found in each text."""
         edge, found = np.zeros(len(words.hash) + 1, np.int64), defaultdict(set)
-        for n, (known, likely, owners) in self.by_size.items():
-            keys = words.windows(n)
+        for n, (known, likely, places) in self.by_size.items():
+            keys, verified = words.windows(n), {}
             at = np.flatnonzero(likely[keys >> np.uint64(44)])
             slot = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
             same = (known[slot] == keys[at]) & words.inside(n)[at]
             for k, s in zip(at[same].tolist(), slot[same].tolist()):
-                if (items := owners[s].get(words.spelled(k, n))) is not None:
+                passage = words.spelled(k, n)
+                if passage not in verified:
+                    equal = places[s : np.searchsorted(known, known[s], "right")].tolist()
+                    equal = [p for p in equal if self.spelled(p, n) == passage]
+                    verified[passage] = equal and {self.ids[self.text[p]] for p in equal} - {None}
+                if (items := verified[passage]) != []:
                     edge[k] += 1
                     edge[k + n] -= 1
                     found[int(words.text[k])] |= items

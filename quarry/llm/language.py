@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import SMALL_SLICE_BYTES, held_out, joined, lowered, mix, raw_texts, slices, with_package, word_bounds
+from quarry.llm.batches import SMALL_SLICE_BYTES, STRIDE, held_out, joined, lowered, mix, raw_texts, slices, with_package, word_bounds
 from quarry.session import table_path
 
 BUCKETS = 1 << 15
@@ -19,19 +21,26 @@ IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts and a hashed three-byte gram around each of their letters: for each
-    letter its bucket, for each word the place of its first letter and its text, and words per text."""
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes in lower case, where each word starts and ends, and its text."""
     data, starts = joined(texts)
     data = lowered(data)
     first, end = word_bounds(data, IS_LETTER)
-    data = np.where(IS_LETTER[data], data, 0x20).astype(np.uint64)
-    at = np.flatnonzero(data != 0x20)
-    before = np.where(at > 0, data[at - 1], 0x20)
-    codes = mix(before << np.uint64(16) | data[at] << np.uint64(8) | data[np.minimum(at + 1, len(data) - 1)])
-    text = np.searchsorted(starts, first, "right") - 1
-    sizes = end - first
-    return (codes % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(sizes) - sizes, text, np.bincount(text, minlength=len(texts))
+    return data, first, end, np.searchsorted(starts, first, "right") - 1
+
+
+def _grams(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one run of words after another, the bucket of the three bytes around each of their letters, and the
+    place of each word's first letter."""
+    cuts = [*np.flatnonzero(np.diff(first // STRIDE, prepend=-1)), len(first)]
+    for a, b in zip(cuts, cuts[1:]):
+        low, high = first[a], end[b - 1]
+        part = np.full(high - low + 2, 0x20, np.uint64)
+        part[1:-1] = np.where(IS_LETTER[data[low:high]], data[low:high], 0x20)
+        at = np.flatnonzero(part != 0x20)
+        codes = mix(part[at - 1] << np.uint64(16) | part[at] << np.uint64(8) | part[at + 1])
+        sizes = end[a:b] - first[a:b]
+        yield (codes % np.uint64(BUCKETS)).astype(np.int64), np.cumsum(sizes) - sizes
 
 
 def _counts(batches):
@@ -39,8 +48,9 @@ def _counts(batches):
     for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         langs, texts = np.array(batch.column("lang").to_pylist(), object), raw_texts(batch)
         for lang in set(langs):
-            grams = np.bincount(_grams([texts[k] for k in np.flatnonzero(langs == lang)])[0], minlength=BUCKETS)
-            total[lang] = total.get(lang, 0) + grams
+            counts = total.setdefault(lang, np.zeros(BUCKETS, np.int64))
+            for codes, _ in _grams(*_words([texts[k] for k in np.flatnonzero(langs == lang)])[:3]):
+                counts += np.bincount(codes, minlength=BUCKETS)
     for lang, grams in total.items():
         used = np.flatnonzero(grams)
         yield pa.record_batch([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(grams[used])], ["lang", "bucket", "n"])
@@ -67,13 +77,22 @@ def _mixtures(like: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tuple
     that the best is 1, ``first`` each text's first word, ``allowed`` the languages a text may use.
     Returns each text's proportions and log likelihood."""
     sizes = np.diff([*first, len(like)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+
+    def summed(value: Callable[[np.ndarray], np.ndarray], share: np.ndarray) -> np.ndarray:
+        total = 0
+        for at in range(0, len(like), STRIDE):
+            own = owner[at : at + STRIDE]
+            cuts = np.flatnonzero(np.diff(own, prepend=-1))
+            found = np.add.reduceat(value(like[at : at + STRIDE] * share[own]), cuts)
+            total = total if at else np.zeros((len(sizes), *found.shape[1:]))
+            total[own[cuts]] += found
+        return total
+
     share = allowed / allowed.sum(1, keepdims=True)
     for _ in range(TURNS):
-        joint = like * np.repeat(share, sizes, 0)
-        joint /= joint.sum(1, keepdims=True) + 1e-300
-        share = np.add.reduceat(joint, first) / sizes[:, None]
-    total = np.log((like * np.repeat(share, sizes, 0)).sum(1) + 1e-300)
-    return share, np.add.reduceat(total, first)
+        share = summed(lambda joint: joint / (joint.sum(1, keepdims=True) + 1e-300), share) / sizes[:, None]
+    return share, summed(lambda joint: np.log(joint.sum(1) + 1e-300), share)
 
 
 def infer(texts: list[bytes], table: np.ndarray) -> np.ndarray:
@@ -85,11 +104,13 @@ def infer(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     words for each further language, gains.
     """
     out = np.zeros((len(texts), table.shape[1]))
-    codes, letters, text, counts = _grams(texts)
+    data, begin, end, text = _words(texts)
     if not len(text) or not table.shape[1]:
         return out
-    logs = np.add.reduceat(table[codes], letters, 0, dtype=np.float64)
-    like = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -500))
+    like = np.concatenate([np.add.reduceat(table[codes], letters, 0, dtype=np.float64) for codes, letters in _grams(data, begin, end)])
+    like -= like.max(1, keepdims=True)
+    np.exp(np.maximum(like, -500, out=like), out=like)
+    counts = np.bincount(text, minlength=len(texts))
     used = np.flatnonzero(counts)
     sizes = counts[used]
     first = np.cumsum(sizes) - sizes
@@ -103,7 +124,7 @@ def infer(texts: list[bytes], table: np.ndarray) -> np.ndarray:
             break
         rows = np.isin(np.repeat(np.arange(len(used)), sizes), open_)
         own = sizes[open_]
-        part, value = _mixtures(like[rows], np.cumsum(own) - own, (rank[open_] < size).astype(float))
+        part, value = _mixtures(like if rows.all() else like[rows], np.cumsum(own) - own, (rank[open_] < size).astype(float))
         value -= 0.5 * (size - 1) * np.log(own)
         better = value > best[open_]
         best[open_[better]], chosen[open_[better]] = value[better], part[better]

@@ -37,15 +37,21 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(span_hashes(data, first, end), np.cumsum(counts), END), counts + 1
 
 
-def _features(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each token the numbers of its three features; before a text stand end marks."""
-    context = (words >> np.uint64(20)).astype(np.int64) % CONTEXTS
+def _contexts(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each token the hashed word before it, and the one before that; before a text stand end marks."""
+    context = ((words >> np.uint64(20)) % np.uint64(CONTEXTS)).astype(np.int16)
     start = np.cumsum(sizes) - sizes
-    before, skip = np.roll(context, 1), np.roll(context, 2)
+    found = np.stack([np.roll(context, 1), np.roll(context, 2)])
     blank = int(END >> np.uint64(20)) % CONTEXTS
-    before[start] = skip[start] = blank
-    skip[start[sizes > 1] + 1] = blank
-    return np.stack([np.zeros(len(words), np.int64), 1 + before, 1 + CONTEXTS + skip])
+    found[:, start] = blank
+    found[1, start[sizes > 1] + 1] = blank
+    return found
+
+
+def _features(contexts: np.ndarray) -> np.ndarray:
+    """The numbers of the three features of each token."""
+    before, skip = contexts.astype(np.int64)
+    return np.stack([np.zeros(len(before), np.int64), 1 + before, 1 + CONTEXTS + skip])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -71,10 +77,10 @@ def _levels(model, features: np.ndarray, words: np.ndarray):
 
 def bucket_log10(model, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's bucket."""
-    features, out = _features(words, sizes), np.zeros(len(words))
+    contexts, out = _contexts(words, sizes), np.zeros(len(words))
     for at in range(0, len(words), BATCH_WORDS):
         part = slice(at, at + BATCH_WORDS)
-        for weights, rows, right in _levels(model, features[:, part], words[part]):
+        for weights, rows, right in _levels(model, _features(contexts[:, part]), words[part]):
             logits = weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
             top = logits.max(1)
             out[part] += logits[np.arange(len(right)), right] - top - np.log(np.exp(logits - top[:, None]).sum(1))
@@ -83,10 +89,10 @@ def bucket_log10(model, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def learn(model, squares, words: np.ndarray, sizes: np.ndarray) -> None:
     """Gradient steps on the tokens, in place, each scaled by the squares of earlier gradients."""
-    features = _features(words, sizes)
+    contexts = _contexts(words, sizes)
     for at in range(0, len(words), BATCH_WORDS):
         part = slice(at, at + BATCH_WORDS)
-        for (weights, rows, right), past in zip(_levels(model, features[:, part], words[part]), squares):
+        for (weights, rows, right), past in zip(_levels(model, _features(contexts[:, part]), words[part]), squares):
             slope = -_softmax(weights[rows[0]] + weights[rows[1]] + weights[rows[2]])
             slope[np.arange(len(right)), right] += 1
             for own in rows:

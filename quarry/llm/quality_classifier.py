@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import NOT_SPACE, held_out, joined, mix, raw_texts, slices, span_hashes, with_package, word_bounds
+from quarry.llm.batches import NOT_SPACE, STRIDE, held_out, joined, mix, raw_texts, slices, span_hashes, with_package, word_bounds
 from quarry.session import bounded_broadcast, table_path
 
 BUCKETS = 1 << 16
@@ -23,17 +23,21 @@ def indicators(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     as a repetition, whatever the word.
     """
     data, starts = joined(texts)
-    wide = data.astype(np.uint64)
-    codes = mix(wide[:-2] << np.uint64(16) | wide[1:-1] << np.uint64(8) | wide[2:]) if len(data) > 2 else wide[:0]
-    inside = (data[1:-1] != 0) & (data[2:] != 0) & (data[:-2] != 0) if len(data) > 2 else np.zeros(0, bool)
-    at = np.flatnonzero(inside)
+
+    def marked(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return np.unique(owner.astype(np.uint64) * np.uint64(BUCKETS) + codes % np.uint64(BUCKETS))
+
+    found = []
+    for at in range(0, len(data) - 2, STRIDE):
+        wide = data[at : at + STRIDE + 2].astype(np.uint64)
+        inside = np.flatnonzero((wide[1:-1] != 0) & (wide[2:] != 0) & (wide[:-2] != 0))
+        codes = mix(wide[:-2] << np.uint64(16) | wide[1:-1] << np.uint64(8) | wide[2:])
+        found.append(marked(np.searchsorted(starts, inside + at, "right") - 1, codes[inside]))
     first, end = word_bounds(data, NOT_SPACE & (np.arange(256) > 0))
     words, owner = span_hashes(data, first, end), np.searchsorted(starts, first, "right") - 1
     near = owner[1:] == owner[:-1]
     pairs = np.where(words[1:] == words[:-1], np.uint64(1), mix(words[1:] * np.uint64(3) + words[:-1]))[near]
-    owners = np.concatenate([np.searchsorted(starts, at, "right") - 1, owner[1:][near]])
-    buckets = np.concatenate([codes[at], pairs]) % np.uint64(BUCKETS)
-    found = np.unique(owners.astype(np.uint64) * np.uint64(BUCKETS) + buckets)
+    found = np.unique(np.concatenate([*found, marked(owner[1:][near], pairs)]))
     return (found % np.uint64(BUCKETS)).astype(np.int64), np.bincount((found // np.uint64(BUCKETS)).astype(np.int64), minlength=len(texts))
 
 

@@ -108,7 +108,9 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         order = order[is_seed[order]]
         end = np.zeros(len(text), np.int64)
         end[seeds] = np.minimum(np.append(seeds[1:], len(text) - 1) + 1, len(text))
-        names = span_hashes(text, order, end[order])
+        names = np.zeros(len(text), np.uint64)
+        names[seeds] = span_hashes(text, seeds, end[seeds])
+        names = names[order]
         changed = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
         rank = np.zeros(len(text), np.int64)
         rank[order] = np.repeat(changed, np.diff(np.append(changed, len(order))))
