@@ -18,7 +18,8 @@ SLICE_BYTES = 4 << 20
 # The same for passes whose arrays take up to a hundred times the text.
 SMALL_SLICE_BYTES = 1 << 20
 # Arrays with a number for each byte cover so many bytes at a time, which bounds the memory for a long text.
-STRIDE = 1 << 16
+STRIDE_BITS = 16
+STRIDE = 1 << STRIDE_BITS
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -96,12 +97,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         part = data[at : at + STRIDE]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part + np.uint64(1)) * _UP[: len(part)], out=sums[1:])
-        sums = sums * up[k] + total
         for places, out in ((start, low), (end, high)):
             a, b = np.searchsorted(places, (at, at + STRIDE))
-            out[a:b] = sums[places[a:b] - at]
-        total = sums[-1]
-    return mix((high - low) * _DOWN[start % STRIDE] * down[start // STRIDE] + (end - start).astype(np.uint64))
+            out[a:b] = sums[places[a:b] - at] * up[k] + total
+        total = (sums[-1:] * up[k] + total)[0]
+    return mix((high - low) * _DOWN[start & (STRIDE - 1)] * down[start >> STRIDE_BITS] + (end - start).astype(np.uint64))
 
 
 def lowered(data: np.ndarray) -> np.ndarray:

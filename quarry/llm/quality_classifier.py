@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import NOT_SPACE, STRIDE, held_out, joined, mix, raw_texts, slices, span_hashes, with_package, word_bounds
+from quarry.llm.batches import NOT_SPACE, SMALL_SLICE_BYTES, held_out, joined, mix, raw_texts, slices, span_hashes, with_package, word_bounds
 from quarry.session import bounded_broadcast, table_path
 
 BUCKETS = 1 << 16
+# Text whose n-grams are listed at once; only a long document has more.
+PART_BYTES = 2 * SMALL_SLICE_BYTES
 # Labelled documents, chosen by a hash of their ids, that the linear model is fitted on (on average).
 FITTED_DOCUMENTS = 8_000
 PASSES, COST = 12, 1.0
@@ -25,14 +27,15 @@ def indicators(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data, starts = joined(texts)
 
     def marked(owner: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        return np.unique(owner.astype(np.uint64) * np.uint64(BUCKETS) + codes % np.uint64(BUCKETS))
+        return owner.astype(np.uint64) * np.uint64(BUCKETS) + codes % np.uint64(BUCKETS)
 
-    found = []
-    for at in range(0, len(data) - 2, STRIDE):
-        wide = data[at : at + STRIDE + 2].astype(np.uint64)
+    found, parts = [], range(0, len(data) - 2, PART_BYTES)
+    for at in parts:
+        wide = data[at : at + PART_BYTES + 2].astype(np.uint64)
         inside = np.flatnonzero((wide[1:-1] != 0) & (wide[2:] != 0) & (wide[:-2] != 0))
         codes = mix(wide[:-2] << np.uint64(16) | wide[1:-1] << np.uint64(8) | wide[2:])
-        found.append(marked(np.searchsorted(starts, inside + at, "right") - 1, codes[inside]))
+        marks = marked(np.searchsorted(starts, inside + at, "right") - 1, codes[inside])
+        found.append(marks if len(parts) == 1 else np.unique(marks))
     first, end = word_bounds(data, NOT_SPACE & (np.arange(256) > 0))
     words, owner = span_hashes(data, first, end), np.searchsorted(starts, first, "right") - 1
     near = owner[1:] == owner[:-1]
@@ -42,7 +45,7 @@ def indicators(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _class_counts(batches):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         good = np.array(batch.column("good").to_pylist(), bool)
         used, sizes = indicators(raw_texts(batch))
         marks = np.repeat(good, sizes)
@@ -52,7 +55,7 @@ def _class_counts(batches):
 
 
 def _examples(batches):
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         used, sizes = indicators(raw_texts(batch))
         rows = [x.astype("<i4").tobytes() for x in np.split(used, np.cumsum(sizes)[:-1])]
         yield pa.record_batch([batch.column("good"), pa.array(rows, pa.binary())], ["good", "used"])
@@ -132,7 +135,7 @@ def fit_quality(labelled: DataFrame, fitted_documents: int = FITTED_DOCUMENTS):
 
 def _score(batches, model):
     scale, weights, (slope, constant) = model.value
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SMALL_SLICE_BYTES):
         margin = margins(*indicators(raw_texts(batch)), scale, weights)
         yield pa.record_batch([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(slope * margin + constant, -500, 500))))], ["doc_id", "score"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.llm.batches import joined, raw_texts, span_hashes, with_package
+from quarry.llm.batches import STRIDE, joined, raw_texts, span_hashes, with_package
 from quarry.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quarry.session import table_path
 
@@ -34,6 +34,18 @@ CROWDED_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
+def _least_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """For each passage of ``size`` bytes the smallest hash of a piece inside it."""
+    piece = min(PIECE_BYTES, size)
+    at = np.arange(len(data) - piece + 1)
+    least, width, wanted = span_hashes(data, at, at + piece), 1, size - piece + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
+
+
 class _Segments:
     """The passages of a block's documents, in runs that share the smallest piece hash.
 
@@ -46,28 +58,29 @@ class _Segments:
         self.texts = [t for b in table.to_batches() for t in raw_texts(b)]
         self.data, self.starts = joined(self.texts)
         self.ids = pc.fill_null(table.column("doc_id"), NO_ID).to_numpy()
-        n = max(0, len(self.data) - size + 1)
-        piece = min(PIECE_BYTES, size)
-        at = np.arange(max(0, len(self.data) - piece + 1))
-        least, width, wanted = span_hashes(self.data, at, at + piece), 1, size - piece + 1
-        while width < wanted:
-            step = min(width, wanted - width)
-            least = np.minimum(least[: len(least) - step], least[step:]) if len(least) > step else least[:0]
-            width += step
-        edge = np.zeros(n + 1, np.int64)
         lengths = np.diff(self.starts) - 1
         whole = lengths >= size
-        edge[self.starts[:-1][whole]] += 1
-        edge[(self.starts[:-1] + lengths - size + 1)[whole]] -= 1
-        inside = np.cumsum(edge[:n]) > 0
-        new = inside.copy()
-        new[1:] &= (least[1:n] != least[: n - 1]) | ~inside[:-1] if n else False
-        new[self.starts[:-1][whole]] = True
-        self.start = np.flatnonzero(new)
-        close = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) if n else self.start
-        self.count = close - self.start + 1
-        self.key = self.least = least[self.start]
+        opens = self.starts[:-1][whole]
+        closes = (self.starts[:-1] + lengths - size + 1)[whole]  # the first places too late for a passage
+        starts, keys, before = [], [], np.uint64(0)
+        for at in range(0, len(self.data) - size + 1, STRIDE):
+            least = _least_hashes(self.data[at : at + STRIDE + size - 1], size)
+            changed = np.diff(least, prepend=before) != 0
+            (a, b), (c, d) = (np.searchsorted(x, (at, at + len(least))) for x in (opens, closes))
+            changed[opens[a:b] - at] = True
+            edge = np.zeros(len(least), np.int32)
+            edge[opens[a:b] - at] += 1
+            edge[closes[c:d] - at] -= 1
+            inside = np.cumsum(edge) + a - c > 0
+            new = np.flatnonzero(changed & inside)
+            starts.append(new + at)
+            keys.append(least[new])
+            before = least[-1]
+        self.start, self.key = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((starts, np.int64), (keys, np.uint64)))
+        self.least = self.key
         self.doc = np.searchsorted(self.starts, self.start, "right") - 1
+        last = (self.starts[1:] - size)[self.doc]  # a segment reaches to the next one or to its document's last passage
+        self.count = np.minimum(np.append(self.start[1:], len(self.data)), last) - self.start
         self.size = size
 
     def hashes(self) -> np.ndarray:
@@ -260,7 +273,7 @@ def _answer(table: pa.Table, size: int) -> pa.Table:
 
 def _remove(docs: pa.Table, replies: pa.Table, size: int, whole_characters: bool) -> pa.Table:
     segments = _Segments(docs, size)
-    covered = np.zeros(len(segments.data) + 1, np.int64)
+    covered = np.zeros(len(segments.data) + 1, np.int32)
     if replies.num_rows:
         hashes, first, last, earliest = (np.concatenate([np.frombuffer(x, k) for x in replies.column(c).to_pylist()]) for c, k in (("hashes", "<u8"), ("first", "<u4"), ("last", "<u4"), ("earliest", "<i8")))
         segments.part(np.unique(np.frombuffer(b"".join(replies.column("crowded").to_pylist()), "<u8")))
@@ -274,7 +287,7 @@ def _remove(docs: pa.Table, replies: pa.Table, size: int, whole_characters: bool
         at, start = at[later], segments.start[segment[later]]
         np.add.at(covered, start + first[at], 1)
         np.add.at(covered, start + last[at] + size - 1, -1)
-    gone = np.cumsum(covered[:-1]) > 0
+    gone = np.cumsum(covered, out=covered)[:-1] > 0
     kept, spans = [], []
     for text, at in zip(segments.texts, segments.starts.tolist()):
         own = gone[at : at + len(text)]
