@@ -27,7 +27,7 @@ PIECE_BYTES = 20
 # Text of one block of documents, and text of which one shard takes the segments.
 BLOCK_BYTES, SHARD_BYTES = 2 << 20, 8 << 20
 # Segments that are sorted in one suffix array.
-SORTED_BYTES = 3 << 20
+SORTED_BYTES = 1 << 20
 # Text of different segments with the same smallest hash, above which their passages part ways.
 CROWDED_BYTES = 1 << 20
 # The place of documents without an id: after all others.

@@ -111,3 +111,14 @@ def test_documents_without_an_id_come_last(spark):
 
 def test_no_documents(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_large_shards_are_sorted_in_small_parts(monkeypatch):
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh ", k=1_500_000))
+    docs = pa.table({"doc_id": [1, 2], "text": [text, text], "block": [0, 0]})
+    shared = repeated_text._find_shared(repeated_text._send_keys(docs, 50, 1), 50, repeated_text.CROWDED_BYTES)
+    sizes, sort = [], repeated_text.earliest_documents
+    monkeypatch.setattr(repeated_text, "earliest_documents", lambda parts, *rest: sizes.append(sum(map(len, parts))) or sort(parts, *rest))
+    repeated_text._answer(repeated_text._send_segments(docs, shared, 50, 1), 50)
+    assert sum(sizes) > 3 << 20 and max(sizes) < 3 << 19
