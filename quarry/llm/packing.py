@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import SMALL_SLICE_BYTES, slices, with_package
-from quarry.llm.tokens import encoder, read_tokenizer
+from quarry.llm.tokens import encoder, forget_words, read_tokenizer
 from quarry.session import stored, table_path
 
 SEQUENCE_TOKENS = 2048
@@ -35,6 +35,7 @@ def _pieces(batches, tokenizer, size, end_id):
                 rows.append((doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4, part))
         kinds = [pa.int64()] * 5 + [pa.binary()]
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+    forget_words()
 
 
 def best_pattern(value: np.ndarray) -> tuple[float, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import slices, with_package
-from quarry.llm.tokens import encoder, read_tokenizer
+from quarry.llm.tokens import encoder, forget_words, read_tokenizer
 from quarry.session import fresh_dir, table_path
 
 END_ID = 2
@@ -59,6 +59,7 @@ def _blocks(batches, tokenizer, dictionary, end_id):
         row = {"shard": shard, "first_in_shard": first, "doc_ids": batch.column("doc_id").to_pylist(), "n_tokens": counts, "ends": np.cumsum([len(x) for x in frames]), "frames": b"".join(frames), "dictionary_sha256": name}
         first += sum(counts)
         yield pa.record_batch([pa.array([v], t) for v, t in zip(row.values(), (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.string()))], list(row))
+    forget_words()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:

@@ -11,7 +11,12 @@ from pyspark.sql import SparkSession
 
 # A space after other white space: there a text can't be cut before the space.
 _RUN_OF_SPACE = re.compile(r"\s ")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+# Each word of a text, after its space: a head of letters up to a character that is certainly no letter,
+# and the rest. The tokenizer always ends a token there, so both have ids of their own.
+_PARTS = re.compile(r" ((?:[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ӿ]++(?=[\0-\x7f]|\Z))?)([^ ]*)")
+# Bytes for which byte-level vocabularies write another character than Latin-1, and that character.
+_WRITTEN = {chr(b): chr(256 + n) for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -26,30 +31,69 @@ class WordEncoder:
     Byte-level BPE never joins a space to what stands before it, so a text may be cut before
     each space that follows a character other than white space. Texts with runs of white
     space are encoded whole. Strings of special tokens in a text are ordinary text.
+
+    Most new words start with letters. These heads go to the library many at a time, already cut, which
+    spares it the search for token bounds and an object for each word.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        cut = self.tokenizer.pre_tokenizer
+        usual = isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
+        self.divides = usual and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.heads = Tokenizer(self.tokenizer.model)
+        self.heads.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[k for t, k in vocabulary.items() if t.startswith(_WRITTEN[" "])]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache."""
         self.words: dict[str, bytes] = {}
+        self.rests: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_heads(self, heads: list[str]) -> list[bytes]:
+        """The ids of each head after a space. Only its first token starts with a space."""
+        if not heads:
+            return []
+        text = " ".join(["", *heads]).encode().decode("latin-1")
+        for byte in sorted(_WRITTEN.keys() & set(text) - {" "}):
+            text = text.replace(byte, _WRITTEN[byte])
+        text = text.replace(" ", " " + _WRITTEN[" "])[1:]
+        ids = np.array(self.heads.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        cuts, data = (4 * np.flatnonzero(self.opens[ids])).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of words, each after a space, to the cache."""
+        parts = _PARTS.findall(" ".join(["", *words])) if self.divides else [("", w) for w in words]
+        heads = list({h for h, _ in parts if h} - self.words.keys())
+        self.words.update(zip(heads, self._encode_heads(heads)))
+        rests = list({r for h, r in parts if h and r} - self.rests.keys())
+        self.rests.update(zip(rests, self._encode(rests)))
+        self.words.update([(w, self.words[h] + self.rests[r]) for w, (h, r) in zip(words, parts) if h and r])
+        others = [w for w, (h, _) in zip(words, parts) if not h]
+        self.words.update(zip(others, self._encode([" " + w for w in others])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if len(self.words) + len(self.rests) > CACHED_WORDS:
+            self.forget()
         out: list = [None] * len(texts)
         whole = [k for k, t in enumerate(texts) if _RUN_OF_SPACE.search(t) or t[:1] == " "]
         for k, ids in zip(whole, self._encode([texts[k] for k in whole])):
             out[k] = ids
         parts = {k: t.split(" ") for k, t in enumerate(texts) if out[k] is None}
-        new = list(set().union(*(p[1:] for p in parts.values())) - self.words.keys())
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+        self._learn(list(set().union(*(p[1:] for p in parts.values())) - self.words.keys()))
         firsts = self._encode([p[0] for p in parts.values()])
         for (k, words), first in zip(parts.items(), firsts):
             out[k] = first + b"".join(map(self.words.__getitem__, words[1:]))
@@ -66,3 +110,9 @@ def encoder(definition: Broadcast) -> WordEncoder:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(text)
     return _ENCODERS[key]
+
+
+def forget_words() -> None:
+    """Give back the memory of this worker's cache, at the end of a task: other work may follow in the same process."""
+    for one in _ENCODERS.values():
+        one.forget()

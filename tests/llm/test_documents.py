@@ -6,8 +6,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -171,6 +173,29 @@ def test_word_cache_gives_the_ids_of_whole_texts(tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_heads_of_words_have_the_ids_of_whole_texts(tokenizer, monkeypatch):
+    rng = random.Random(2)
+    letters = ["a", "th", "É", "ß", "ʯ", "Ω", "ж", "à", "中", "ǆ", "e\u0301", "\xad", "\xa0", "\x7f", "ª", "7", "'", "'s", ".", ",\n", "\0", "Ġ", "Ċ", "҂"]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(20)) for _ in range(400)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    single, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: single.extend(texts) or encode(texts))
+    encoder.encode([" ".join("x" + "".join(rng.choices("abcdeé", k=9)) + rng.choice(["", ".", ","]) for _ in range(1000))])
+    assert len(single) < 5  # new words aren't encoded one by one
+
+
+def test_words_are_forgotten_after_a_task():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = SimpleNamespace(value=f.read())
+    batch = pa.record_batch({"doc_id": [1], "text": ["some words to remember"]})
+    pieces = packing._pieces([batch], definition, 2048, packing.END_ID)
+    assert next(pieces).num_rows == 1 and tokens.encoder(definition).words
+    assert not list(pieces) and not tokens.encoder(definition).words
+
+
 def test_token_files_round_trip(spark, tokenizer):
     texts = invented(2, 70)
     path = fresh_dir(spark, "token-files")
