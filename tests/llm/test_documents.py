@@ -187,6 +187,19 @@ def test_heads_of_words_have_the_ids_of_whole_texts(tokenizer, monkeypatch):
     assert len(single) < 5  # new words aren't encoded one by one
 
 
+def test_words_that_come_again_stay_known_when_the_cache_is_full(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 300)
+    rng = random.Random(3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = tokens.WordEncoder(f.read())
+    seen, heads = [], encoder.heads
+    encoder.heads = SimpleNamespace(encode_batch_fast=lambda texts, **options: seen.extend(texts) or heads.encode_batch_fast(texts, **options))
+    for _ in range(10):
+        text = " ".join(["first", "common", *("".join(rng.choices("abcdé", k=9)) for _ in range(100)), "common.", "abc中"])
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(t.count("common") for t in seen) == 1
+
+
 def test_words_are_forgotten_after_a_task():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = SimpleNamespace(value=f.read())
