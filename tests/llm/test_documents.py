@@ -200,6 +200,16 @@ def test_words_that_come_again_stay_known_when_the_cache_is_full(tokenizer, monk
     assert sum(t.count("common") for t in seen) == 1
 
 
+def test_words_that_cannot_be_divided_have_the_ids_of_whole_texts():
+    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    t.add_tokens(["own.word"])  # an ordinary token, found before words are cut
+    encoder = tokens.WordEncoder(t.to_str())
+    texts = ["own.word in own.word, and", "", "no heads: own.", "one"]
+    assert not encoder.divides
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == t.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_words_are_forgotten_after_a_task():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = SimpleNamespace(value=f.read())
